@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from pharmgraph.functions.columns import let
 
 DEFAULT_RADIUS = 2
+_ATOMS = "array<struct<atom_idx:int,element:string,charge:int>>"
+_BONDS = "array<struct<a:int,b:int,order:int>>"
 DEFAULT_BITS = 2048
 _REST = 1 << 20  # "to the end of the line" for substring
 
@@ -138,26 +140,42 @@ def molfile_graph(molfile: Column) -> Column:
     return F.when(molfile.isNotNull(), let(F.split(molfile, r"\r?\n"), with_lines))
 
 
-def parse_structures(molecules: DataFrame) -> DataFrame:
+def _spread_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parse_structures(molecules: DataFrame, partitions: int | None = None) -> DataFrame:
     """Per molecule: identifiers, ``readable`` flag, atom and bond arrays.
 
     Output: molregno, standard_inchi, standard_inchi_key, readable, atoms, bonds.
     Molecules without a structure or molfile are unreadable.
+
+    Parsing and fingerprinting cost CPU per row, while a molecule table is
+    few large files, so only the three structure columns are hash-spread
+    by molregno over ``partitions`` tasks (default: the session's shuffle
+    partitions) before the per-row work.
     """
     s = F.col("molecule_structures")
-    return molecules.select(
+    n = partitions or _spread_partitions(molecules)
+    spread = molecules.select(
         "molregno",
         s["standard_inchi"].alias("standard_inchi"),
         s["standard_inchi_key"].alias("standard_inchi_key"),
-        molfile_graph(s["molfile"]).alias("_g"),
-    ).select(
-        "molregno",
-        "standard_inchi",
-        "standard_inchi_key",
-        F.coalesce(F.col("_g.readable"), F.lit(False)).alias("readable"),
-        F.col("_g.atoms").alias("atoms"),
-        F.col("_g.bonds").alias("bonds"),
+        s["molfile"].alias("molfile"),
+    ).repartition(n, "molregno")
+    unreadable = F.struct(
+        F.lit(False).alias("readable"),
+        F.lit(None).cast(_ATOMS).alias("atoms"),
+        F.lit(None).cast(_BONDS).alias("bonds"),
     )
+    # The parse is emitted through a one-row generator: Catalyst keeps filters
+    # on generator output above the generator, so a later "readable" filter
+    # cannot be pushed (with the whole parse inlined) below the repartition.
+    parsed = F.array(F.coalesce(molfile_graph(F.col("molfile")), unreadable))
+    return spread.select("molregno", "standard_inchi", "standard_inchi_key", F.inline(parsed))
+
+
+_PART = "struct<part:string,atom_idx:int,element:string,charge:int,a:int,b:int,order:int>"
 
 
 def structure_tables(molecules: DataFrame) -> DataFrame:
@@ -165,41 +183,28 @@ def structure_tables(molecules: DataFrame) -> DataFrame:
 
     Columns: part, mol_id, atom_idx, element, charge, a, b, order.  Atoms and
     bonds appear only for readable molfiles; every other molecule is one
-    ``reject`` row.
+    ``reject`` row.  All three parts come from one pass over the molecules.
     """
-    parsed = parse_structures(molecules)
-    readable = parsed.filter("readable")
-    atoms = readable.select(F.col("molregno").alias("mol_id"), F.inline("atoms")).select(
-        F.lit("atom").alias("part"),
-        "mol_id",
-        "atom_idx",
-        "element",
-        "charge",
-        F.lit(None).cast("int").alias("a"),
-        F.lit(None).cast("int").alias("b"),
-        F.lit(None).cast("int").alias("order"),
+    null_int = F.lit(None).cast("int")
+    atom_rows = F.transform(
+        "atoms",
+        lambda at: F.struct(
+            F.lit("atom").alias("part"), at["atom_idx"].alias("atom_idx"), at["element"].alias("element"),
+            at["charge"].alias("charge"), null_int.alias("a"), null_int.alias("b"), null_int.alias("order"),
+        ),
     )
-    bonds = readable.select(F.col("molregno").alias("mol_id"), F.inline("bonds")).select(
-        F.lit("bond").alias("part"),
-        "mol_id",
-        F.lit(None).cast("int").alias("atom_idx"),
-        F.lit(None).cast("string").alias("element"),
-        F.lit(None).cast("int").alias("charge"),
-        "a",
-        "b",
-        "order",
+    bond_rows = F.transform(
+        "bonds",
+        lambda x: F.struct(
+            F.lit("bond").alias("part"), null_int.alias("atom_idx"), F.lit(None).cast("string").alias("element"),
+            null_int.alias("charge"), x["a"].alias("a"), x["b"].alias("b"), x["order"].alias("order"),
+        ),
     )
-    rejects = parsed.filter(~F.col("readable")).select(
-        F.lit("reject").alias("part"),
-        F.col("molregno").alias("mol_id"),
-        F.lit(None).cast("int").alias("atom_idx"),
-        F.lit(None).cast("string").alias("element"),
-        F.lit(None).cast("int").alias("charge"),
-        F.lit(None).cast("int").alias("a"),
-        F.lit(None).cast("int").alias("b"),
-        F.lit(None).cast("int").alias("order"),
+    reject = F.array(F.struct(F.lit("reject").alias("part"), *[F.lit(None).alias(c) for c in ("atom_idx", "element", "charge", "a", "b", "order")]).cast(_PART))
+    rows = F.when(F.col("readable"), F.concat(atom_rows, bond_rows).cast(f"array<{_PART}>")).otherwise(reject)
+    return parse_structures(molecules).select(F.col("molregno").alias("mol_id"), F.inline(rows)).select(
+        "part", "mol_id", "atom_idx", "element", "charge", "a", "b", "order"
     )
-    return atoms.unionByName(bonds).unionByName(rejects)
 
 
 def structure_rejects(molecules: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ rewrites every table whole and gives identical contents.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -385,6 +386,8 @@ _STAGES = (
     tuple(t for t in GRAPH_TABLES if t not in ("compound", "compound_mapping", "target")),
 )
 _PARTITION_BY = {"compound_mapping": ("source",)}
+# Number of table writes of one stage running as concurrent Spark jobs.
+CONCURRENT_WRITES = 4
 
 
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -415,8 +418,16 @@ def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
     g.enzyme_action_extract = spark.read.parquet(f"{staging}/enzyme_action_extract")
     _write(g.enzyme_action, f"{staging}/enzyme_action")
     for stage in _STAGES:
-        for name in stage:
-            _write(g.table(name), f"{out_dir}/{name}", _PARTITION_BY.get(name, ()))
+        frames = {name: g.table(name) for name in stage}
+        # Tables of one stage are independent: submit their writes as
+        # concurrent Spark jobs so small tables do not leave cores idle.
+        with ThreadPoolExecutor(max_workers=min(len(frames), CONCURRENT_WRITES)) as pool:
+            done = [
+                pool.submit(_write, df, f"{out_dir}/{name}", _PARTITION_BY.get(name, ()))
+                for name, df in frames.items()
+            ]
+            for future in done:
+                future.result()
         for name in stage:
             if name in ("compound", "compound_mapping", "target"):
                 setattr(g, name, spark.read.parquet(f"{out_dir}/{name}"))

@@ -146,8 +146,14 @@ def natural_product_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fingerprint per compound."""
-    return _g(spark, data_dir).compound_fingerprint
+    """One fingerprint per compound.
+
+    The ChEMBL staging rows feed the registry, the NP vectors and the pick,
+    so they are checkpointed (computed once, stored in the shared folder).
+    """
+    g = _g(spark, data_dir)
+    g.chembl_fp = g.chembl_fp.checkpoint()
+    return g.compound_fingerprint
 
 
 # --- targets ------------------------------------------------------------------
