@@ -91,6 +91,13 @@ def fingerprint_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_fingerprints(spark, path)
 
 
+def structures_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Molecule structures exported as a header CSV and read back as the fingerprint input."""
+    path = work_path(spark, "exports", "structures_csv")
+    csv_io.export_structures(I.load_table(spark, data_dir, "molecules"), path)
+    return csv_io.read_structures_csv(spark, path)
+
+
 # --- compounds ----------------------------------------------------------------
 
 def compound_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,3 +99,59 @@ def read_fingerprints(spark: SparkSession, path: str) -> DataFrame:
         "standard_inchi_key",
         F.from_json(F.col("fingerprint"), _VECTOR).alias("fingerprint"),
     )
+
+
+# Text tokens that pandas' read_csv treats as missing by default (its documented
+# ``na_values`` list); a structures CSV is read with the same rule.
+PANDAS_NA_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+STRUCTURE_COLUMNS = ("molregno", "molfile", "standard_inchi", "standard_inchi_key")
+NP_RAW_COLUMNS = ("np_id", "standard_inchi", "InChI")
+NP_RAW_OPTIONAL = ("chembl_id", "standard_inchi_key")
+
+
+def read_structures_csv(
+    spark: SparkSession,
+    path: str,
+    columns: tuple[str, ...] = STRUCTURE_COLUMNS,
+    optional: tuple[str, ...] = (),
+) -> DataFrame:
+    """Read a header CSV of structures (quoted multi-line molblocks) by column name.
+
+    Every text field equal to one of ``PANDAS_NA_TOKENS`` becomes null;
+    ``'n.a.'`` is kept.  Required ``columns`` must be in the header;
+    ``optional`` columns absent from it come back as all-null columns.
+    A molblock's blank first line and its white space are preserved.
+    """
+    raw = spark.read.options(**_READ_OPTIONS).csv(path)
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+
+    def text(c: str):
+        if c not in raw.columns:
+            return F.lit(None).cast("string").alias(c)
+        v = F.col(f"`{c}`")
+        return F.when(~v.isin(*PANDAS_NA_TOKENS), v).alias(c)
+
+    out = raw.select(*[text(c) for c in (*columns, *optional)])
+    if "molregno" in out.columns:
+        out = out.withColumn("molregno", F.col("molregno").try_cast("bigint"))
+    return out
+
+
+def export_structures(molecules: DataFrame, path: str) -> None:
+    """Write (molregno, molfile, standard_inchi, standard_inchi_key) as a header CSV."""
+    s = F.col("molecule_structures")
+    write_csv(
+        molecules.select(
+            F.col("molregno").cast("string").alias("molregno"),
+            s["molfile"].alias("molfile"),
+            s["standard_inchi"].alias("standard_inchi"),
+            s["standard_inchi_key"].alias("standard_inchi_key"),
+        ),
+        path,
+    )

@@ -102,3 +102,32 @@ def test_fingerprint_csv_round_trip(spark, tmp_path):
     back = csv_io.read_fingerprints(spark, path)
     assert back.schema == df.schema
     assert as_multiset(back.collect()) == as_multiset(df.collect())
+
+
+def test_structures_csv_keeps_molblocks_and_nulls_na_tokens(spark, tmp_path):
+    from tests.molfiles import molfile
+
+    block = molfile(["C", "O"], [(1, 2, 1)])  # blank first line, trailing newline
+    path = str(tmp_path / "structures")
+    rows = [("1", block, "NA", "n.a."), ("2", None, " InChI=1S/x ", "")]
+    spark.createDataFrame(rows, "molregno string, molfile string, standard_inchi string, standard_inchi_key string").write.options(
+        header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
+    ).csv(path)
+    back = csv_io.read_structures_csv(spark, path, optional=("chembl_id",))
+    got = {r.molregno: r for r in back.collect()}
+    assert got[1].molfile == block and got[1].standard_inchi is None and got[1].standard_inchi_key == "n.a."
+    assert got[2].molfile is None and got[2].standard_inchi == " InChI=1S/x " and got[2].standard_inchi_key is None
+    assert back.columns[-1] == "chembl_id" and got[1].chembl_id is None
+
+
+def test_structures_round_trip_of_the_molecules_table(spark, sf0001):
+    from pharmgraph.plans import jobs
+    from pharmgraph.sources.tables import load_table
+
+    back = jobs.structures_csv_roundtrip(spark, sf0001).collect()
+    mols = load_table(spark, sf0001, "molecules").collect()
+    expected = [
+        (m.molregno, *(tuple(m.molecule_structures) if m.molecule_structures else (None, None, None)))
+        for m in mols
+    ]
+    assert as_multiset(back) == as_multiset(expected)
