@@ -58,7 +58,6 @@ def compound_registry(chembl_fp: DataFrame, np_fp: DataFrame) -> DataFrame:
             )
         )
         .filter(F.col("inchi_key").isNotNull())
-        .distinct()
     )
     picked = first_per_key(cands, ["inchi_key"], [F.col("_src"), F.col("inchi").asc_nulls_last()])
     return picked.select(

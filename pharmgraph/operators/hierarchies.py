@@ -41,7 +41,7 @@ def atc_nodes(atc: DataFrame) -> DataFrame:
             for i in range(1, 6)
         ]
     )
-    rows = atc.select(F.inline(cands)).filter(F.col("atc_code").isNotNull()).distinct()
+    rows = atc.select(F.inline(cands)).filter(F.col("atc_code").isNotNull())
     return first_per_key(
         rows, ["atc_code"], [F.col("atc_level"), F.col("atc_name").asc_nulls_last()]
     ).select("atc_code", "atc_level", "atc_name")
@@ -79,7 +79,7 @@ def compound_atc_edges(molecules: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def organism_nodes(species_info: DataFrame) -> DataFrame:
     """One node per valid org_id; the smallest (org_name, org_tax_id) wins, nulls last."""
-    rows = species_info.filter(valid_id(F.col("org_id"))).select("org_id", "org_name", "org_tax_id").distinct()
+    rows = species_info.filter(valid_id(F.col("org_id"))).select("org_id", "org_name", "org_tax_id")
     return first_per_key(
         rows, ["org_id"], [F.col("org_name").asc_nulls_last(), F.col("org_tax_id").asc_nulls_last()]
     )

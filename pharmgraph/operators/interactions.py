@@ -65,16 +65,21 @@ def left_join_optional(
 ) -> DataFrame:
     """Left join on a nullable key without sending all null keys to one partition.
 
-    Rows whose key is null cannot match; they skip the join and get null
-    right-hand columns.  Only rows with a key take part in the shuffle.
+    The join runs on (key, salt): the salt is 0 for every right row and for
+    left rows with a key, and a bucket from a hash of the row for left rows
+    whose key is null.  Null keys never match, so results are unchanged,
+    but those rows are hash-partitioned over many tasks instead of one.
     """
-    r = right.select(F.col(right_key).alias("_rk"), *right_cols)
-    keyed = left.filter(F.col(left_key).isNotNull()).join(r, F.col(left_key) == F.col("_rk"), "left").drop("_rk")
-    types = {f.name: f.dataType for f in right.schema.fields}
-    unkeyed = left.filter(F.col(left_key).isNull()).select(
-        "*", *[F.lit(None).cast(types[c]).alias(c) for c in right_cols]
-    )
-    return keyed.unionByName(unkeyed)
+    buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.when(F.col(left_key).isNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(buckets))).otherwise(F.lit(0))
+    # The right salt is written as an expression of the key (0 for every row
+    # that can match) so the optimizer cannot fold it into a constant and
+    # drop it from the shuffle keys.
+    rk = F.col(right_key)
+    r = right.select(rk.alias("_rk"), F.when(rk.isNull(), 1).otherwise(0).cast("bigint").alias("_rsalt"), *right_cols)
+    salted = left.withColumn("_lsalt", salt.cast("bigint"))
+    cond = (F.col(left_key) == F.col("_rk")) & (F.col("_lsalt") == F.col("_rsalt"))
+    return salted.join(r, cond, "left").drop("_rk", "_rsalt", "_lsalt")
 
 
 def mechanism_edges(
