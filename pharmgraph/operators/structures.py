@@ -274,16 +274,32 @@ def feature_arrays(atoms: Column, bonds: Column, radius: int = DEFAULT_RADIUS) -
     return let(neighbours, with_neighbours)
 
 
+def dense_bits(bits: Column, n_bits: int = DEFAULT_BITS) -> Column:
+    """Dense ``array<tinyint>`` of length ``n_bits`` with 1 at each position in ``bits``.
+
+    ``bits`` must be distinct positions in ``[0, n_bits)``.  They are sorted,
+    and each set bit contributes the run of zeros before it and a one, so
+    the work per row grows with the number of set bits, not with ``n_bits``.
+    """
+    zero, one = F.lit(0).cast("tinyint"), F.lit(1).cast("tinyint")
+
+    def build(sorted_bits: Column) -> Column:
+        runs = F.transform(
+            sorted_bits,
+            lambda b, i: F.concat(
+                F.array_repeat(zero, b - F.coalesce(F.get(sorted_bits, i - 1), F.lit(-1)) - 1),
+                F.array(one),
+            ),
+        )
+        last = F.coalesce(F.get(sorted_bits, F.size(sorted_bits) - 1), F.lit(-1))
+        return F.concat(F.flatten(runs), F.array_repeat(zero, F.lit(n_bits - 1) - last))
+
+    return let(F.array_sort(bits), build)
+
+
 def fold_features(features: Column, n_bits: int = DEFAULT_BITS) -> Column:
     """Dense ``array<tinyint>`` of length ``n_bits``: 1 where some feature mod n_bits lands."""
-    bits = F.array_distinct(F.transform(features, lambda f: F.pmod(f, F.lit(n_bits)).cast("int")))
-    return let(
-        bits,
-        lambda b: F.transform(
-            F.sequence(F.lit(0), F.lit(n_bits - 1)),
-            lambda i: F.array_contains(b, i).cast("tinyint"),
-        ),
-    )
+    return dense_bits(F.array_distinct(F.transform(features, lambda f: F.pmod(f, F.lit(n_bits)).cast("int"))), n_bits)
 
 
 def circular_features(molecules: DataFrame, radius: int = DEFAULT_RADIUS) -> DataFrame:
@@ -306,13 +322,7 @@ def fold_fingerprint(features: DataFrame, n_bits: int = DEFAULT_BITS) -> DataFra
     """
     return features.groupBy("mol_id").agg(
         F.collect_set(F.pmod(F.col("feature"), F.lit(n_bits)).cast("int")).alias("_bits")
-    ).select(
-        "mol_id",
-        F.transform(
-            F.sequence(F.lit(0), F.lit(n_bits - 1)),
-            lambda i: F.array_contains(F.col("_bits"), i).cast("tinyint"),
-        ).alias("fingerprint"),
-    )
+    ).select("mol_id", dense_bits(F.col("_bits"), n_bits).alias("fingerprint"))
 
 
 def chembl_fingerprints(

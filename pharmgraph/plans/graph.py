@@ -13,6 +13,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -397,6 +398,30 @@ def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
     writer.parquet(path)
 
 
+BUILD_STATE = "_build_state"
+_STATE_SCHEMA = "state string, data_dir string"
+
+
+def record_build_state(spark: SparkSession, out_dir: str, state: str, data_dir: str) -> None:
+    """Store (state, input folder) of the build below ``out_dir``, replacing the earlier record."""
+    spark.createDataFrame([(state, data_dir)], _STATE_SCHEMA).coalesce(1).write.mode("overwrite").json(
+        f"{out_dir}/{BUILD_STATE}"
+    )
+
+
+def build_state(spark: SparkSession, out_dir: str) -> tuple[str, str] | None:
+    """(state, input folder) of the last build below ``out_dir``, or None when there is none.
+
+    ``state`` is ``'building'`` from the start of a build until its last
+    table is stored, then ``'complete'``; a stopped build stays ``'building'``.
+    """
+    try:
+        rows = spark.read.schema(_STATE_SCHEMA).json(f"{out_dir}/{BUILD_STATE}").collect()
+    except AnalysisException:
+        return None
+    return (rows[0].state, rows[0].data_dir) if len(rows) == 1 else None
+
+
 def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
     """Write the staging tables and all 28 graph tables below ``out_dir``.
 
@@ -405,7 +430,10 @@ def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
     enzyme_action_extract (all ten extract columns), and ``<out_dir>/<table>`` for
     the graph (``compound_mapping`` partitioned by ``source``).  Returns
     (table_name, n_rows) of every graph table, counted from the stored files.
+    ``<out_dir>/_build_state`` records whether the build finished (see
+    ``build_state``).
     """
+    record_build_state(spark, out_dir, "building", inputs.data_dir)
     g = GraphFrames(inputs)
     staging = f"{out_dir}/staging"
     _write(g.chembl_fp, f"{staging}/chembl_fp")
@@ -431,9 +459,21 @@ def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
         for name in stage:
             if name in ("compound", "compound_mapping", "target"):
                 setattr(g, name, spark.read.parquet(f"{out_dir}/{name}"))
+    record_build_state(spark, out_dir, "complete", inputs.data_dir)
     return graph_row_counts(spark, out_dir)
 
 
+def ensure_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> None:
+    """Build the graph below ``out_dir`` unless a complete build of the same inputs is stored there.
+
+    Jobs that read the built graph (the audits) call this, so after one
+    build in an application they read the stored tables instead of
+    rebuilding; a stopped or different build is rebuilt whole.
+    """
+    if build_state(spark, out_dir) != ("complete", inputs.data_dir):
+        build_graph(spark, inputs, out_dir)
+
+
 def read_graph(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The stored graph tables written by ``build_graph``."""
     return {name: spark.read.parquet(f"{out_dir}/{name}") for name in GRAPH_TABLES}

@@ -18,7 +18,7 @@ from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import profiling as P
 from pharmgraph.operators import structures as S
 from pharmgraph.operators import targets as T
-from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, build_graph, read_graph
+from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, build_graph, ensure_graph, read_graph
 from pharmgraph.plans.workspace import work_path
 from pharmgraph.sources import csv_io
 from pharmgraph.sources import tables as I
@@ -29,8 +29,8 @@ def _g(spark: SparkSession, data_dir: str) -> GraphFrames:
     return GraphFrames(I.Inputs(spark, data_dir))
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
-    path = work_path(spark, *parts)
+def _write_and_read(spark: SparkSession, data_dir: str, df: DataFrame, *parts: str) -> DataFrame:
+    path = work_path(spark, data_dir, *parts)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -62,8 +62,8 @@ def fold_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def chembl_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the chembl_fp staging table and its rejects; return the stored rows."""
     g = _g(spark, data_dir)
-    _write_and_read(spark, g.chembl_fp_rejects, "staging", "chembl_fp_rejects")
-    return _write_and_read(spark, g.chembl_fp, "staging", "chembl_fp")
+    _write_and_read(spark, data_dir, g.chembl_fp_rejects, "staging", "chembl_fp_rejects")
+    return _write_and_read(spark, data_dir, g.chembl_fp, "staging", "chembl_fp")
 
 
 def best_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,20 +80,20 @@ def backfill_inchi_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def np_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the np_fp staging table and the unresolved products; return the stored rows."""
     g = _g(spark, data_dir)
-    _write_and_read(spark, g.np_unresolved, "staging", "np_unresolved")
-    return _write_and_read(spark, g.np_fp, "staging", "np_fp")
+    _write_and_read(spark, data_dir, g.np_unresolved, "staging", "np_unresolved")
+    return _write_and_read(spark, data_dir, g.np_fp, "staging", "np_fp")
 
 
 def fingerprint_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """ChEMBL fingerprint rows written to CSV (vector as JSON list) and read back."""
-    path = work_path(spark, "exports", "chembl_fingerprints_csv")
+    path = work_path(spark, data_dir, "exports", "chembl_fingerprints_csv")
     csv_io.export_fingerprints(_g(spark, data_dir).chembl_fp, path)
     return csv_io.read_fingerprints(spark, path)
 
 
 def structures_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Molecule structures exported as a header CSV and read back as the fingerprint input."""
-    path = work_path(spark, "exports", "structures_csv")
+    path = work_path(spark, data_dir, "exports", "structures_csv")
     csv_io.export_structures(I.load_table(spark, data_dir, "molecules"), path)
     return csv_io.read_structures_csv(spark, path)
 
@@ -122,7 +122,7 @@ def mapping_np(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compound_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk, written partitioned by source and read back."""
-    path = work_path(spark, "tables", "compound_mapping")
+    path = work_path(spark, data_dir, "tables", "compound_mapping")
     _g(spark, data_dir).compound_mapping.write.mode("overwrite").partitionBy("source").parquet(path)
     return spark.read.parquet(path).select("compound_key", "source", "source_id", "source_sub_id")
 
@@ -223,19 +223,19 @@ def drug_enzymes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_enzyme_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enzyme-action extract, written as a staging table and read back."""
-    return _write_and_read(spark, X.drug_enzyme_actions(_drugs(spark, data_dir)), "staging", "enzyme_action_extract")
+    return _write_and_read(spark, data_dir, X.drug_enzyme_actions(_drugs(spark, data_dir)), "staging", "enzyme_action_extract")
 
 
 def enzyme_action_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract written as a ten-column CSV folder and read back by header."""
-    path = work_path(spark, "exports", "enzyme_action_csv")
+    path = work_path(spark, data_dir, "exports", "enzyme_action_csv")
     csv_io.export_enzyme_actions(X.drug_enzyme_actions(_drugs(spark, data_dir)), path)
     return csv_io.read_enzyme_actions(spark, path)
 
 
 def enzyme_action_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extract loaded into the nine-column staging shape by header name."""
-    path = work_path(spark, "exports", "enzyme_action_csv")
+    path = work_path(spark, data_dir, "exports", "enzyme_action_csv")
     csv_io.export_enzyme_actions(X.drug_enzyme_actions(_drugs(spark, data_dir)), path)
     return csv_io.load_enzyme_action_staging(spark, path)
 
@@ -324,7 +324,7 @@ def taxon_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _g(spark, data_dir)
     parts = []
     for rank in H.RANKS:
-        stored = _write_and_read(spark, g.rank_table(rank), "tables", rank)
+        stored = _write_and_read(spark, data_dir, g.rank_table(rank), "tables", rank)
         parts.append(stored.select(F.lit(rank).alias("rank"), F.col(f"{rank}_tax_id").alias("tax_id"), F.col(f"{rank}_name").alias("name")))
     out = parts[0]
     for p in parts[1:]:
@@ -337,7 +337,7 @@ def taxon_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     g = _g(spark, data_dir)
     parts = []
     for edge, child, parent in H.TAXON_EDGES:
-        stored = _write_and_read(spark, g.edge_table(edge), "tables", edge)
+        stored = _write_and_read(spark, data_dir, g.edge_table(edge), "tables", edge)
         parts.append(stored.select(F.lit(edge).alias("edge"), F.col(child).alias("child_id"), F.col(parent).alias("parent_id")))
     out = parts[0]
     for p in parts[1:]:
@@ -370,14 +370,15 @@ def staging_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- graph build and audits --------------------------------------------------------------
 
 def _built_graph(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    out_dir = work_path(spark, "graph")
-    build_graph(spark, I.Inputs(spark, data_dir), out_dir)
+    """The graph of ``data_dir`` as stored by this application, built first if it is not complete."""
+    out_dir = work_path(spark, data_dir, "graph")
+    ensure_graph(spark, I.Inputs(spark, data_dir), out_dir)
     return read_graph(spark, out_dir)
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every graph table; return each table's stored row count."""
-    return build_graph(spark, I.Inputs(spark, data_dir), work_path(spark, "graph"))
+    return build_graph(spark, I.Inputs(spark, data_dir), work_path(spark, data_dir, "graph"))
 
 
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:

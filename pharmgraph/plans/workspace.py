@@ -3,10 +3,18 @@
 The folder is taken from the session (``spark.checkpoint.dir`` or the
 context's checkpoint directory), never from a machine-local default, so
 every executor and a restarted job see the same files.
+
+Below it, each Spark application and each input folder get their own
+subfolder (``pharmgraph/<application id>/<input tag>``): two applications,
+or one application reading two input folders, never write over each
+other's staging tables, exports or graph.
 """
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
+
 from pyspark.sql import SparkSession
 
 
@@ -19,6 +27,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below ``<shared folder>/pharmgraph``."""
-    return "/".join([shared_dir(spark), "pharmgraph", *parts])
+def input_tag(data_dir: str) -> str:
+    """A short, stable folder name for an input folder: its base name and a path hash."""
+    clean = data_dir.rstrip("/")
+    digest = hashlib.md5(clean.encode("utf-8")).hexdigest()[:10]
+    return f"{posixpath.basename(clean) or 'root'}-{digest}"
+
+
+def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A path below ``<shared folder>/pharmgraph/<application id>/<input tag>``."""
+    app = spark.sparkContext.applicationId
+    return "/".join([shared_dir(spark), "pharmgraph", app, input_tag(data_dir), *parts])

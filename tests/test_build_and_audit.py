@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pharmgraph.operators.audit import IntegrityError, graph_integrity_audit
-from pharmgraph.plans.graph import GRAPH_SPECS, GRAPH_TABLES, build_graph, read_graph
+from pharmgraph.plans.graph import (
+    GRAPH_SPECS,
+    GRAPH_TABLES,
+    record_build_state,
+    build_graph,
+    build_state,
+    ensure_graph,
+    read_graph,
+)
 from pharmgraph.sources.tables import INPUT_SCHEMAS, Inputs, MissingColumnError, conform, load_inputs
 from tests.conftest import as_multiset
 
@@ -36,6 +44,23 @@ def test_rebuild_gives_identical_tables(spark, sf0001, built):
     assert before == after
 
 
+def test_build_records_completion(spark, sf0001, built):
+    out, _ = built
+    assert build_state(spark, out) == ("complete", sf0001)
+
+
+def test_ensure_graph_reuses_only_a_complete_build_of_the_same_inputs(spark, sf0001, tmp_path):
+    out = str(tmp_path / "graph")
+    record_build_state(spark, out, "complete", sf0001)
+    ensure_graph(spark, Inputs(spark, sf0001), out)
+    assert not (tmp_path / "graph" / "compound").exists()
+    # A build that stopped part way is rebuilt whole.
+    record_build_state(spark, out, "building", sf0001)
+    ensure_graph(spark, Inputs(spark, sf0001), out)
+    assert (tmp_path / "graph" / "compound").exists()
+    assert build_state(spark, out) == ("complete", sf0001)
+
+
 def test_every_rule_reports_and_keys_are_clean(spark, built):
     out, _ = built
     result = _audit(spark, read_graph(spark, out))
