@@ -63,14 +63,26 @@ def audit_keys(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec])
 
 
 def audit_references(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
-    """Orphans under every foreign key: non-null references matching no row."""
+    """Orphans under every foreign key: non-null references matching no row.
+
+    References are first counted per distinct value (combined map-side), so
+    a value that a large share of rows points to, such as a very common
+    organism, crosses the shuffle once per task instead of once per row; the
+    anti-join then runs on distinct values and the counts are summed.
+    """
     parts = []
     for name, spec in specs.items():
         for col, ref_table, ref_col in spec.refs:
-            refs = tables[name].select(F.col(col).alias("_ref")).filter(F.col("_ref").isNotNull())
+            refs = (
+                tables[name]
+                .filter(F.col(col).isNotNull())
+                .groupBy(F.col(col).alias("_ref"))
+                .agg(F.count(F.lit(1)).alias("_n"))
+            )
             target = tables[ref_table].select(F.col(ref_col).alias("_ref"))
             orphans = refs.join(target, "_ref", "left_anti")
-            parts.append(orphans.agg(*_row(name, f"ref:{col}->{ref_table}", F.count(F.lit(1)))))
+            n = F.coalesce(F.sum("_n"), F.lit(0))
+            parts.append(orphans.agg(*_row(name, f"ref:{col}->{ref_table}", n)))
     return _union(parts)
 
 

@@ -21,8 +21,9 @@ TAXON_EDGES = (
     ("family_kingdom", "family_tax_id", "kingdom_tax_id"),
     ("kingdom_superkingdom", "kingdom_tax_id", "superkingdom_tax_id"),
 )
-# Row bound under which the organism node table is broadcast.
-ORGANISM_BROADCAST_ROWS = 5_000_000
+# Row bound under which the organism ids are broadcast (one short string per
+# row, about 40 MB at the bound); past it the semi-join shuffles.
+ORGANISM_BROADCAST_ROWS = 1_000_000
 
 
 def atc_nodes(atc: DataFrame) -> DataFrame:

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from pharmgraph.functions.columns import bounded_broadcast, stable_key
 
 CHEMBL = "chembl"
-# Row bound under which a lookup table is broadcast to every task.
-LOOKUP_BROADCAST_ROWS = 2_000_000
+# Row bound under which a target lookup is broadcast to every executor.  The
+# widest broadcast row (accession -> target with names) is about 100 bytes,
+# so the bound keeps a broadcast near 50 MB; real target catalogues hold
+# tens of thousands of rows.  Past it the join is a shuffle join.
+LOOKUP_BROADCAST_ROWS = 500_000
 
 
 def target_key(chembl_id: F.Column) -> F.Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 
@@ -30,6 +32,18 @@ def test_matches_reference_sql(spark, sf001, name):
     assert as_multiset(got) == as_multiset(expected)
 
 
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    """The small table copies full of nulls, repeated rows and repeated keys."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables next to the scale folders")
+    df = getattr(jobs, name)(spark, odd)
+    cols, expected = _duckdb_rows(odd, SQL[name])
+    assert df.columns == cols
+    assert as_multiset(df.collect()) == as_multiset(expected)
+
+
 def test_ordered_reports_keep_their_order(spark, sf001):
     top = jobs.multi_record_molecules(spark, sf001).collect()
     _, expected = _duckdb_rows(sf001, SQL["multi_record_molecules"])
