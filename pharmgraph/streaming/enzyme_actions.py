@@ -29,11 +29,20 @@ def enzyme_action_stream(spark: SparkSession, landing_dir: str, max_files_per_ba
 
 
 def run_enzyme_action_stream(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, once: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    once: bool = True,
+    max_files_per_batch: int = 100,
 ) -> StreamingQuery:
-    """Append extracted rows to ``out_dir``; with ``once`` process what has landed and stop."""
+    """Append extracted rows to ``out_dir``; with ``once`` process what has landed and stop.
+
+    At most ``max_files_per_batch`` new files go into one micro-batch, so a
+    large backlog is worked off in bounded steps.
+    """
     writer = (
-        enzyme_action_stream(spark, landing_dir)
+        enzyme_action_stream(spark, landing_dir, max_files_per_batch)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
