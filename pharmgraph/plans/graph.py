@@ -381,14 +381,20 @@ class GraphFrames:
 
 
 # Write order: each step may read tables stored by earlier steps.
+_STAGING_STEPS = (
+    ("chembl_fp", "chembl_fp_rejects", "enzyme_action_extract"),
+    ("np_fp", "np_unresolved", "enzyme_action"),
+)
 _STAGES = (
-    ("compound",),
-    ("compound_mapping", "target"),
+    ("compound", "target"),
+    ("compound_mapping",),
     tuple(t for t in GRAPH_TABLES if t not in ("compound", "compound_mapping", "target")),
 )
+# Stored tables that later steps read back instead of recomputing.
+_REREAD = ("chembl_fp", "np_fp", "enzyme_action_extract", "compound", "compound_mapping", "target")
 _PARTITION_BY = {"compound_mapping": ("source",)}
-# Number of table writes of one stage running as concurrent Spark jobs.
-CONCURRENT_WRITES = 4
+# Number of table writes of one step running as concurrent Spark jobs.
+CONCURRENT_WRITES = 8
 
 
 def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -398,6 +404,25 @@ def _write(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None
     writer.parquet(path)
 
 
+def _write_step(spark: SparkSession, g: GraphFrames, names: tuple[str, ...], folder: str) -> None:
+    """Write the independent tables ``names`` below ``folder`` as concurrent Spark jobs.
+
+    Small tables then do not leave cores idle while a large one runs.
+    Stored tables in ``_REREAD`` replace their lazy frames afterwards.
+    """
+    frames = {name: g.table(name) if name in GRAPH_TABLES else getattr(g, name) for name in names}
+    with ThreadPoolExecutor(max_workers=min(len(frames), CONCURRENT_WRITES)) as pool:
+        done = [
+            pool.submit(_write, df, f"{folder}/{name}", _PARTITION_BY.get(name, ()))
+            for name, df in frames.items()
+        ]
+        for future in done:
+            future.result()
+    for name in names:
+        if name in _REREAD:
+            setattr(g, name, spark.read.parquet(f"{folder}/{name}"))
+
+
 BUILD_STATE = "_build_state"
 _STATE_SCHEMA = "state string, data_dir string"
 
@@ -428,37 +453,17 @@ def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
     Layout: ``<out_dir>/staging/<name>`` for chembl_fp, chembl_fp_rejects,
     np_fp, np_unresolved, enzyme_action (nine loaded columns) and
     enzyme_action_extract (all ten extract columns), and ``<out_dir>/<table>`` for
-    the graph (``compound_mapping`` partitioned by ``source``).  Returns
-    (table_name, n_rows) of every graph table, counted from the stored files.
-    ``<out_dir>/_build_state`` records whether the build finished (see
-    ``build_state``).
+    the graph (``compound_mapping`` partitioned by ``source``).  Staging
+    tables are written first.  Returns (table_name, n_rows) of every graph
+    table, counted from the stored files.  ``<out_dir>/_build_state``
+    records whether the build finished (see ``build_state``).
     """
     record_build_state(spark, out_dir, "building", inputs.data_dir)
     g = GraphFrames(inputs)
-    staging = f"{out_dir}/staging"
-    _write(g.chembl_fp, f"{staging}/chembl_fp")
-    _write(g.chembl_fp_rejects, f"{staging}/chembl_fp_rejects")
-    g.chembl_fp = spark.read.parquet(f"{staging}/chembl_fp")
-    _write(g.np_fp, f"{staging}/np_fp")
-    _write(g.np_unresolved, f"{staging}/np_unresolved")
-    g.np_fp = spark.read.parquet(f"{staging}/np_fp")
-    _write(g.enzyme_action_extract, f"{staging}/enzyme_action_extract")
-    g.enzyme_action_extract = spark.read.parquet(f"{staging}/enzyme_action_extract")
-    _write(g.enzyme_action, f"{staging}/enzyme_action")
-    for stage in _STAGES:
-        frames = {name: g.table(name) for name in stage}
-        # Tables of one stage are independent: submit their writes as
-        # concurrent Spark jobs so small tables do not leave cores idle.
-        with ThreadPoolExecutor(max_workers=min(len(frames), CONCURRENT_WRITES)) as pool:
-            done = [
-                pool.submit(_write, df, f"{out_dir}/{name}", _PARTITION_BY.get(name, ()))
-                for name, df in frames.items()
-            ]
-            for future in done:
-                future.result()
-        for name in stage:
-            if name in ("compound", "compound_mapping", "target"):
-                setattr(g, name, spark.read.parquet(f"{out_dir}/{name}"))
+    for step in _STAGING_STEPS:
+        _write_step(spark, g, step, f"{out_dir}/staging")
+    for step in _STAGES:
+        _write_step(spark, g, step, out_dir)
     record_build_state(spark, out_dir, "complete", inputs.data_dir)
     return graph_row_counts(spark, out_dir)
 
