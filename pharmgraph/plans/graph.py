@@ -10,6 +10,7 @@ rewrites every table whole and gives identical contents.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -479,9 +480,35 @@ def ensure_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> None:
         build_graph(spark, inputs, out_dir)
 
 
-def read_graph(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """The stored graph tables written by ``build_graph``."""
-    return {name: spark.read.parquet(f"{out_dir}/{name}") for name in GRAPH_TABLES}
+class StoredGraph(Mapping):
+    """The graph tables stored below one folder, each opened on first use.
+
+    Opening a Parquet table reads its footer, so a job that needs four of
+    the 28 tables opens only those four.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark = spark
+        self.out_dir = out_dir
+        self._open: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in GRAPH_TABLES:
+            raise KeyError(name)
+        if name not in self._open:
+            self._open[name] = self.spark.read.parquet(f"{self.out_dir}/{name}")
+        return self._open[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(GRAPH_TABLES)
+
+    def __len__(self) -> int:
+        return len(GRAPH_TABLES)
+
+
+def read_graph(spark: SparkSession, out_dir: str) -> StoredGraph:
+    """The stored graph tables written by ``build_graph``, by table name."""
+    return StoredGraph(spark, out_dir)
 
 
 def graph_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
