@@ -18,7 +18,7 @@ from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import profiling as P
 from pharmgraph.operators import structures as S
 from pharmgraph.operators import targets as T
-from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, build_graph, ensure_graph, read_graph
+from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, StoredGraph, build_graph, ensure_graph, read_graph
 from pharmgraph.plans.workspace import work_path
 from pharmgraph.sources import csv_io
 from pharmgraph.sources import tables as I
@@ -369,7 +369,7 @@ def staging_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- graph build and audits --------------------------------------------------------------
 
-def _built_graph(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _built_graph(spark: SparkSession, data_dir: str) -> StoredGraph:
     """The graph of ``data_dir`` as stored by this application, built first if it is not complete."""
     out_dir = work_path(spark, data_dir, "graph")
     ensure_graph(spark, I.Inputs(spark, data_dir), out_dir)
