@@ -56,12 +56,17 @@ def backfill_inchi_key(best: DataFrame, known_keys: DataFrame) -> DataFrame:
 
 
 def fingerprints_by_inchi(chembl_fp: DataFrame) -> DataFrame:
-    """One vector per standard InChI among readable ChEMBL molecules (lowest molregno wins)."""
-    rows = chembl_fp.filter(F.col("standard_inchi").isNotNull()).select(
-        "molregno", F.col("standard_inchi").alias("inchi"), "fingerprint"
+    """One vector per standard InChI among readable ChEMBL molecules (lowest molregno wins).
+
+    A single aggregation (``min_by``, combined map-side) reads the staging
+    rows once; when a caller needs only the InChIs, Catalyst drops the
+    vector from it and the step is a plain distinct.
+    """
+    return (
+        chembl_fp.filter(F.col("standard_inchi").isNotNull())
+        .groupBy(F.col("standard_inchi").alias("inchi"))
+        .agg(F.min_by("fingerprint", "molregno").alias("fingerprint"))
     )
-    winners = rows.groupBy("inchi").agg(F.min("molregno").alias("molregno"))
-    return winners.join(rows.select("molregno", "fingerprint"), "molregno").select("inchi", "fingerprint")
 
 
 def np_fingerprints(

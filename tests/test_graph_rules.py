@@ -105,6 +105,27 @@ def test_best_structure_and_key_backfill(spark):
     assert keys == {"NP1": "KA", "NP2": None, "NP4": "KC", "NP5": None}
 
 
+def test_np_vector_is_the_lowest_molregno_vector_of_its_inchi(spark):
+    cfp = spark.createDataFrame(
+        [
+            ("chembl", 9, "I", "K", [1, 1]),
+            ("chembl", 4, "I", "K2", [1, 0]),
+            ("chembl", 7, "J", "L", [0, 1]),
+            ("chembl", 3, None, "M", [0, 0]),
+        ],
+        CHEMBL_FP,
+    )
+    np_rows = spark.createDataFrame(
+        [("NP1", "I", None, "CHEMBL1", "KN", ["o1"]), ("NP2", "NA", "J", "n.a.", None, []), ("NP3", "Z", None, "", None, None)],
+        INPUT_SCHEMAS["np_compounds"],
+    )
+    known = spark.createDataFrame([("J", "L")], "inchi string, inchi_key string")
+    np_fp, unresolved = N.np_fingerprints(np_rows, cfp, known)
+    got = {r.np_id: (r.chembl_id, r.np_inchi, r.np_inchi_key, r.fingerprint) for r in np_fp.collect()}
+    assert got == {"NP1": ("CHEMBL1", "I", "KN", [1, 0]), "NP2": ("n.a.", "J", "L", [0, 1])}
+    assert [(r.np_id, r.np_inchi) for r in unresolved.collect()] == [("NP3", "Z")]
+
+
 def _targets(spark, rows):
     full = [(tid, f"CHEMBLT{tid}", f"t{tid}", ttype, "Homo sapiens", 9606, None, comps, rels) for tid, ttype, comps, rels in rows]
     return spark.createDataFrame(full, INPUT_SCHEMAS["targets"])
