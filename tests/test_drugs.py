@@ -5,7 +5,8 @@ from __future__ import annotations
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import interactions as E
 from pharmgraph.sources import csv_io
-from pharmgraph.sources.drug_xml import parse_drugs
+from pharmgraph.sources.drug_xml import parse_drugs, read_drug_export
+from pharmgraph.sources.tables import load_table
 from tests.conftest import as_multiset
 
 # An invented drug record covering the paths the extract reads.
@@ -46,6 +47,27 @@ def _drugs(spark, repeat_first=False):
     return parse_drugs(spark.createDataFrame(rows, "drug_seq long, xml string"))
 
 
+def _export_file(folder, records):
+    path = folder / "export.xml"
+    body = "\n".join(records)
+    path.write_text(f'<?xml version="1.0" encoding="UTF-8"?>\n<drugbank version="1">\n{body}\n</drugbank>\n', encoding="utf-8")
+    return str(path)
+
+
+def test_whole_export_file_reads_top_level_drugs_only(spark, tmp_path):
+    drugs = read_drug_export(spark, _export_file(tmp_path, [DRUG_1, DRUG_2]))
+    assert sorted(r.drugbank_id for r in X.drug_identifiers(drugs).collect()) == ["DB1", "DB2"]
+    assert as_multiset(X.drug_enzyme_actions(drugs).collect()) == as_multiset(EXPECTED)
+
+
+def test_whole_export_file_equals_the_record_table(spark, sf0001, tmp_path):
+    table = load_table(spark, sf0001, "drug_xml")
+    records = [r.xml for r in table.orderBy("drug_seq").collect()]
+    from_file = X.drug_enzyme_actions(read_drug_export(spark, _export_file(tmp_path, records)))
+    from_rows = X.drug_enzyme_actions(parse_drugs(table))
+    assert as_multiset(from_file.collect()) == as_multiset(from_rows.collect())
+
+
 def test_identifiers_ignore_nested_drugs_and_case_variants(spark):
     rows = [tuple(r) for r in X.drug_identifiers(_drugs(spark)).collect()]
     assert sorted(rows) == [("DB1", "Alpha", "CHEMBL1"), ("DB2", "Beta", None)]
