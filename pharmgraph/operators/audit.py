@@ -113,7 +113,7 @@ def _reference_rules(
 ) -> DataFrame:
     """Orphan counts of every foreign key, one anti-join per referenced table.
 
-    All references to one table (for example the dozen compound_key columns)
+    All references to one table (for example the eleven compound_key columns)
     are counted per distinct value and rule (combined map-side, so a value
     that a large share of rows points to crosses the shuffle once per task),
     unioned, and anti-joined with the referenced keys once; the counts of
