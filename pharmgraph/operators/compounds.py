@@ -241,3 +241,60 @@ def compound_fingerprint(
         .select("compound_key", F.lit(fp_type).alias("fp_type"), "fingerprint", F.lit(NP).alias("fp_source"))
     )
     return chembl.unionByName(natural)
+
+
+def fingerprint_agreement(compound: DataFrame, chembl_fp: DataFrame, np_fp: DataFrame) -> DataFrame:
+    """Per compound with both a ChEMBL and a natural-product vector: how far they agree.
+
+    The ChEMBL side is the vector of the lowest molregno and the NP side the
+    vector of the lowest np_id, the same rows ``compound_fingerprint`` would
+    choose from each source.  Columns: compound_key, molregno, np_id,
+    chembl_bits, np_bits, shared_bits (set in both), tanimoto (shared over
+    set in either; null when neither has a bit) and identical.  Each side is
+    one aggregation per structure key (``min_by``, combined map-side).
+    """
+    chembl = (
+        chembl_fp.filter(F.col("fingerprint").isNotNull() & F.col("standard_inchi_key").isNotNull())
+        .groupBy(F.col("standard_inchi_key").alias("compound_inchi_key"))
+        .agg(
+            F.min("molregno").alias("molregno"),
+            F.min_by("fingerprint", "molregno").alias("_c"),
+        )
+    )
+    natural = (
+        np_fp.filter(F.col("fingerprint").isNotNull() & F.col("np_inchi_key").isNotNull())
+        .groupBy(F.col("np_inchi_key").alias("compound_inchi_key"))
+        .agg(F.min("np_id").alias("np_id"), F.min_by("fingerprint", "np_id").alias("_n"))
+    )
+
+    def ones(v: str) -> F.Column:
+        return F.aggregate(v, F.lit(0), lambda acc, x: acc + x.cast("int"))
+
+    shared = F.aggregate(
+        F.zip_with("_c", "_n", lambda a, b: (a * b).cast("int")), F.lit(0), lambda acc, x: acc + x
+    )
+    pairs = (
+        compound.select("compound_key", "compound_inchi_key")
+        .join(chembl, "compound_inchi_key")
+        .join(natural, "compound_inchi_key")
+        .select(
+            "compound_key",
+            "molregno",
+            "np_id",
+            ones("_c").alias("chembl_bits"),
+            ones("_n").alias("np_bits"),
+            shared.alias("shared_bits"),
+            (F.col("_c") == F.col("_n")).alias("identical"),
+        )
+    )
+    union = F.col("chembl_bits") + F.col("np_bits") - F.col("shared_bits")
+    return pairs.select(
+        "compound_key",
+        "molregno",
+        "np_id",
+        "chembl_bits",
+        "np_bits",
+        "shared_bits",
+        F.when(union > 0, F.col("shared_bits") / union).alias("tanimoto"),
+        "identical",
+    )

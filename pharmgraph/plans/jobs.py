@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmgraph.operators import audit as V
+from pharmgraph.operators import compounds as C
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import hierarchies as H
 from pharmgraph.operators import natural_products as N
@@ -163,6 +164,12 @@ def compound_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.compound_fingerprint
 
 
+def compound_fingerprint_chembl_np_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per compound with vectors from both sources: bit counts, Tanimoto and equality."""
+    g = _g(spark, data_dir)
+    return C.fingerprint_agreement(g.compound, g.chembl_fp, g.np_fp)
+
+
 # --- targets ------------------------------------------------------------------
 
 def target_registry(spark: SparkSession, data_dir: str) -> DataFrame:
