@@ -271,3 +271,46 @@ def enzyme_effect_edges(resolved: DataFrame, uniprot_keys: DataFrame) -> DataFra
             F.col("organism").asc_nulls_last(),
         ],
     )
+
+
+# Steps at which an enzyme-action row leaves the edge build, in build order.
+LOSS_STEPS = ("no_chembl_id", "action_not_routed", "no_compound", "no_protein_target", "kept")
+
+
+def enzyme_action_losses(extract: DataFrame, mapping: DataFrame, uniprot_keys: DataFrame) -> DataFrame:
+    """Where the enzyme-action extract rows leave the metabolism and effect edges.
+
+    Each row is counted once, at the first step that drops it: no ChEMBL id,
+    an action that routes nowhere (null, other text, case or space
+    variants), a ChEMBL id that no compound maps, a protein accession with
+    no single-protein target; rows that reach an edge are ``kept``.  Every
+    step has a row, also with 0.  Lookups are distinct id lists joined on
+    their non-null ids, so rows without an id never meet in one partition.
+    """
+    chembl_ids = (
+        mapping.filter(F.col("source") == CHEMBL)
+        .select(F.col("source_id").alias("_cid"))
+        .distinct()
+        .withColumn("_has_compound", F.lit(True))
+    )
+    accessions = (
+        uniprot_keys.select(F.col("uniprot_id").alias("_acc")).distinct().withColumn("_has_target", F.lit(True))
+    )
+    routed = F.col("action").isin(*METABOLISM_ACTIONS, *EFFECT_ACTIONS)
+    rows = extract.select("chembl_id", "uniprot_id", routed.alias("_routed"))
+    rows = left_join_optional(rows, chembl_ids, "chembl_id", "_cid", ["_has_compound"])
+    rows = left_join_optional(rows, accessions, "uniprot_id", "_acc", ["_has_target"])
+    step = (
+        F.when(F.col("chembl_id").isNull(), "no_chembl_id")
+        .when(~F.coalesce(F.col("_routed"), F.lit(False)), "action_not_routed")
+        .when(F.col("_has_compound").isNull(), "no_compound")
+        .when(F.col("_has_target").isNull(), "no_protein_target")
+        .otherwise("kept")
+    )
+    counts = rows.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("_n"))
+    steps = extract.sparkSession.createDataFrame(
+        [(i, s) for i, s in enumerate(LOSS_STEPS)], "step_order int, step string"
+    )
+    return steps.join(counts, "step", "left").select(
+        "step_order", "step", F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n_rows")
+    )

@@ -15,6 +15,7 @@ from pharmgraph.operators import audit as V
 from pharmgraph.operators import compounds as C
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import hierarchies as H
+from pharmgraph.operators import interactions as E
 from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import profiling as P
 from pharmgraph.operators import structures as S
@@ -262,6 +263,12 @@ def resolve_enzyme_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _g(spark, data_dir).resolved_enzyme_drugs
 
 
+def enzyme_action_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract rows per step at which they leave the metabolism and effect edges."""
+    g = _g(spark, data_dir)
+    return E.enzyme_action_losses(g.enzyme_action_extract, g.compound_mapping, g.uniprot_target_keys)
+
+
 # --- edges -------------------------------------------------------------------------
 
 def mechanism_edges(spark: SparkSession, data_dir: str) -> DataFrame:
