@@ -94,3 +94,36 @@ def drug_enzyme_actions(drugs: DataFrame) -> DataFrame:
         "tax_id",
         F.lit("drugbank").alias("source"),
     )
+
+
+def drug_chembl_id_conflicts(drugs: DataFrame) -> DataFrame:
+    """Drugs whose ChEMBL link the extract resolves by rule rather than by the data.
+
+    The extract takes the first identifier whose resource is exactly
+    'ChEMBL'.  Reported here: drugs with several distinct exact ChEMBL ids
+    (``several_exact``: all but the first are ignored) and drugs with no
+    exact one but a resource that is 'ChEMBL' up to case and surrounding
+    white space (``case_variant_only``: the drug gets no ChEMBL id).
+    Columns: drugbank_id, drug_name, chembl_id (as extracted), reason,
+    exact_ids and variant_ids (identifiers in document order).  Per-row
+    array expressions only; no shuffle.
+    """
+    d = F.col("drug")
+    ext = F.coalesce(
+        d.getField("external-identifiers").getField("external-identifier"),
+        F.array().cast("array<struct<resource:string,identifier:string>>"),
+    )
+    exact = F.transform(F.filter(ext, lambda x: x["resource"] == "ChEMBL"), lambda x: x["identifier"])
+    variants = F.transform(
+        F.filter(
+            ext, lambda x: (F.lower(F.trim(x["resource"])) == "chembl") & (x["resource"] != "ChEMBL")
+        ),
+        lambda x: x["identifier"],
+    )
+    reason = F.when(F.size(F.array_distinct(exact)) > 1, "several_exact").when(
+        (F.size(exact) == 0) & (F.size(variants) > 0), "case_variant_only"
+    )
+    return (
+        drugs.select(*_identifiers(d), reason.alias("reason"), exact.alias("exact_ids"), variants.alias("variant_ids"))
+        .filter(F.col("reason").isNotNull())
+    )

@@ -224,6 +224,11 @@ def drug_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.drug_identifiers(_drugs(spark, data_dir))
 
 
+def drug_chembl_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs with several exact ChEMBL ids, or only case variants of the resource name."""
+    return X.drug_chembl_id_conflicts(_drugs(spark, data_dir))
+
+
 def drug_enzymes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per enzyme with a polypeptide."""
     return X.drug_enzymes(_drugs(spark, data_dir))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pytest
+
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import interactions as E
 from pharmgraph.sources import csv_io
@@ -153,3 +157,60 @@ def test_structures_round_trip_of_the_molecules_table(spark, sf0001):
         for m in mols
     ]
     assert as_multiset(back) == as_multiset(expected)
+
+
+# Invented records: a drug linked only through a lower-case resource name.
+DRUG_3 = (
+    '<drug><drugbank-id primary="true">DB3</drugbank-id><name>Gamma</name><external-identifiers>'
+    "<external-identifier><resource> chembl</resource><identifier>CHEMBL3</identifier></external-identifier>"
+    "</external-identifiers></drug>"
+)
+
+
+def test_chembl_id_conflicts_of_hand_made_records(spark):
+    rows = [(1, DRUG_1), (2, DRUG_2), (3, DRUG_3)]
+    drugs = parse_drugs(spark.createDataFrame(rows, "drug_seq long, xml string"))
+    got = sorted(tuple(r) for r in X.drug_chembl_id_conflicts(drugs).collect())
+    assert got == [
+        ("DB1", "Alpha", "CHEMBL1", "several_exact", ["CHEMBL1", "CHEMBL99"], ["CHEMBL7"]),
+        ("DB3", "Gamma", None, "case_variant_only", [], ["CHEMBL3"]),
+    ]
+
+
+def _conflicts_by_element_tree(records):
+    """The same report computed with Python's ElementTree, one record at a time."""
+    import xml.etree.ElementTree as ET
+
+    def text(el):
+        return el.text if el is not None and el.text else None
+
+    out = []
+    for xml in records:
+        root = ET.fromstring(xml)
+        pairs = [
+            (text(e.find("resource")), text(e.find("identifier")))
+            for e in root.findall("external-identifiers/external-identifier")
+        ]
+        exact = [i for r, i in pairs if r == "ChEMBL"]
+        variants = [i for r, i in pairs if r is not None and r.strip(" ").lower() == "chembl" and r != "ChEMBL"]
+        if len(set(exact)) > 1:
+            out.append(("several_exact", tuple(exact), tuple(variants)))
+        elif not exact and variants:
+            out.append(("case_variant_only", tuple(exact), tuple(variants)))
+    return Counter(out)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chembl_id_conflicts_match_element_tree(spark, data_root, folder):
+    table = load_table(spark, f"{data_root}/{folder}", "drug_xml")
+    expected = _conflicts_by_element_tree([r.xml for r in table.collect()])
+    assert sum(expected.values()) > 0
+
+    def blank(ids):
+        return tuple(i if i else None for i in ids)
+
+    got = Counter(
+        (r.reason, blank(r.exact_ids), blank(r.variant_ids))
+        for r in X.drug_chembl_id_conflicts(parse_drugs(table)).collect()
+    )
+    assert got == expected
