@@ -2,7 +2,6 @@
 
 from pharmgraph.functions.columns import (
     MISSING_MARKERS,
-    bounded_broadcast,
     first_per_key,
     is_missing,
     let,
@@ -14,7 +13,6 @@ from pharmgraph.functions.columns import (
 
 __all__ = [
     "MISSING_MARKERS",
-    "bounded_broadcast",
     "first_per_key",
     "is_missing",
     "let",

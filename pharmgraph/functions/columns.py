@@ -74,15 +74,3 @@ def first_per_key(
         .filter(F.col("_pick") == 1)
         .drop("_pick")
     )
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  Past the bound the frame
-    is returned unchanged and the join falls back to a shuffle join, which
-    adaptive execution may still turn into a broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -4,8 +4,9 @@ A compound is one structure key (InChIKey).  ChEMBL molecules and natural
 products are resolved to compounds through that key, and every attribute
 table hangs off ``compound_key`` = ``'CMP_' || key``.
 
-Inputs are the fingerprint staging frames (``chembl_fp`` with its
-``chembl_id``, ``np_fp``) and the ``molecules`` table.
+Inputs are the readable molecules and the resolved natural products, with or
+without their fingerprints (parameters ``chembl_fp`` and ``np_fp``), and the
+``molecules`` table.
 """
 
 from __future__ import annotations
@@ -70,9 +71,7 @@ def compound_registry(chembl_fp: DataFrame, np_fp: DataFrame) -> DataFrame:
 def attach_chembl_id(chembl_fp: DataFrame, molecules: DataFrame) -> DataFrame:
     """Add ``chembl_id`` looked up by molregno; unmatched rows keep a null id."""
     ids = molecules.select("molregno", "chembl_id")
-    return chembl_fp.join(ids, "molregno", "left").select(
-        "source", "molregno", "standard_inchi", "standard_inchi_key", "fingerprint", "chembl_id"
-    )
+    return chembl_fp.join(ids, "molregno", "left").select(*chembl_fp.columns, "chembl_id")
 
 
 def _registry_keys(compound: DataFrame) -> DataFrame:
@@ -115,11 +114,6 @@ def mapping_np(compound: DataFrame, np_fp: DataFrame) -> DataFrame:
     )
 
 
-def compound_mapping(compound: DataFrame, chembl_fp_ids: DataFrame, np_fp: DataFrame) -> DataFrame:
-    """The whole crosswalk: ChEMBL rows and natural-product rows."""
-    return mapping_chembl(compound, chembl_fp_ids).unionByName(mapping_np(compound, np_fp))
-
-
 def chembl_molregnos(mapping: DataFrame) -> DataFrame:
     """(compound_key, molregno) of ChEMBL crosswalk rows.
 
@@ -227,7 +221,7 @@ def compound_fingerprint(
         .join(keys, "compound_inchi_key")
         .select("compound_key", F.lit(fp_type).alias("fp_type"), "fingerprint", F.lit(CHEMBL).alias("fp_source"))
     )
-    n_rows = np_fp.filter(F.col("fingerprint").isNotNull()).select(
+    n_rows = np_fp.filter(F.col("fingerprint").isNotNull() & F.col("np_inchi_key").isNotNull()).select(
         F.col("np_inchi_key").alias("compound_inchi_key"), "np_id"
     )
     n_win = (

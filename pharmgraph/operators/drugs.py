@@ -37,7 +37,7 @@ def _identifiers(drug: F.Column) -> list[F.Column]:
     )
     return [
         null_if_empty(primary["_VALUE"]).alias("drugbank_id"),
-        null_if_empty(drug["name"]).alias("drug_name"),
+        null_if_empty(F.get(drug["name"], 0)).alias("drug_name"),
         null_if_empty(chembl["identifier"]).alias("chembl_id"),
     ]
 
@@ -57,16 +57,16 @@ def drug_enzymes(drugs: DataFrame) -> DataFrame:
     d = F.col("drug")
     per_enzyme = drugs.select(*_identifiers(d), F.explode(d["enzymes"]["enzyme"]).alias("e"))
     e = F.col("e")
-    pp = F.get(e["polypeptide"], 0)
+    pp, organism = F.get(e["polypeptide"], 0), F.get(e["organism"], 0)
     return per_enzyme.filter(pp.isNotNull()).select(
         "drugbank_id",
         "drug_name",
         "chembl_id",
-        null_if_empty(e["name"]).alias("enzyme_name"),
-        null_if_empty(e["organism"]["_VALUE"]).alias("organism"),
-        null_if_empty(e["organism"].getField("_ncbi-taxonomy-id")).alias("tax_id"),
+        null_if_empty(F.get(e["name"], 0)).alias("enzyme_name"),
+        null_if_empty(organism["_VALUE"]).alias("organism"),
+        null_if_empty(organism.getField("_ncbi-taxonomy-id")).alias("tax_id"),
         null_if_empty(pp["_id"]).alias("uniprot_id"),
-        null_if_empty(pp.getField("gene-name")).alias("gene_name"),
+        null_if_empty(F.get(pp.getField("gene-name"), 0)).alias("gene_name"),
         F.transform(
             F.coalesce(e["actions"]["action"], F.array().cast("array<string>")), null_if_empty
         ).alias("actions"),

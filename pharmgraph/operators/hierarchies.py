@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmgraph.functions.columns import bounded_broadcast, first_per_key, valid_id
+from pharmgraph.functions.columns import first_per_key, valid_id
 from pharmgraph.operators.compounds import CHEMBL, NP
 
 RANKS = ("species", "genus", "family", "kingdom", "superkingdom")
@@ -21,9 +21,6 @@ TAXON_EDGES = (
     ("family_kingdom", "family_tax_id", "kingdom_tax_id"),
     ("kingdom_superkingdom", "kingdom_tax_id", "superkingdom_tax_id"),
 )
-# Row bound under which the organism ids are broadcast (one short string per
-# row, about 40 MB at the bound); past it the semi-join shuffles.
-ORGANISM_BROADCAST_ROWS = 1_000_000
 
 
 def atc_nodes(atc: DataFrame) -> DataFrame:
@@ -123,9 +120,8 @@ def organism_compound_edges(np_compounds: DataFrame, mapping: DataFrame, organis
     """Distinct (org_id, compound_key) through NP crosswalk rows, for known organisms."""
     reported = np_compounds.select("np_id", F.explode("org_ids").alias("org_id"))
     compounds = mapping.filter(F.col("source") == NP).select(F.col("source_id").alias("np_id"), "compound_key")
-    known = bounded_broadcast(organisms.select("org_id"), ORGANISM_BROADCAST_ROWS)
     return (
-        reported.join(known, "org_id", "left_semi")
+        reported.join(organisms.select("org_id"), "org_id", "left_semi")
         .join(compounds, "np_id")
         .select("org_id", "compound_key")
         .distinct()

@@ -5,8 +5,8 @@ tid or ChEMBL id → target, accession → target).  Inner joins drop what does
 not resolve and duplicate lookup rows multiply evidence, exactly as the
 edge definitions state; no extra de-duplication is added.
 
-Scale notes: the target registry is a bounded lookup table and is broadcast
-after a row check.  Activity rows (the largest input, with one very hot
+Scale notes: no join is forced into a broadcast; Spark broadcasts a lookup side
+by its measured size and splits skewed partitions beyond it.  Activity rows (the largest input, with one very hot
 target) are pre-aggregated per (np_id, target ChEMBL id) before any join,
 so the hot target costs one partial count per task instead of a skewed
 shuffle.  Optional (nullable) join keys bypass their join instead of
@@ -18,9 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmgraph.functions.columns import bounded_broadcast, first_per_key
+from pharmgraph.functions.columns import first_per_key
 from pharmgraph.operators.compounds import CHEMBL, NP
-from pharmgraph.operators.targets import LOOKUP_BROADCAST_ROWS
 
 METABOLISM_ACTIONS = ("substrate", "metabolizer", "product of", "cleavage")
 SUBSTRATE_ACTIONS = ("substrate", "metabolizer")
@@ -56,10 +55,6 @@ def _chembl_compounds_by_molregno(mapping: DataFrame) -> DataFrame:
     )
 
 
-def _targets_by(registry: DataFrame, key: str, *cols: str) -> DataFrame:
-    return bounded_broadcast(registry.select(key, *cols), LOOKUP_BROADCAST_ROWS)
-
-
 def left_join_optional(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, right_cols: list[str]
 ) -> DataFrame:
@@ -99,7 +94,7 @@ def mechanism_edges(
     joined = (
         dm.join(records, "record_id")
         .join(_chembl_compounds_by_molregno(mapping), "_molregno_text")
-        .join(_targets_by(registry, "tid", "target_key").withColumnRenamed("tid", "_tid"), F.col("tid") == F.col("_tid"))
+        .join(registry.select("tid", "target_key").withColumnRenamed("tid", "_tid"), F.col("tid") == F.col("_tid"))
     )
     return joined.groupBy("compound_key", "target_key", "action_type").agg(
         F.bool_or(F.col("direct_interaction") == 1).alias("direct_interaction"),
@@ -124,9 +119,7 @@ def np_activity_edges(np_activities: DataFrame, mapping: DataFrame, registry: Da
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     compounds = mapping.filter(F.col("source") == NP).select(F.col("source_id").alias("np_id"), "compound_key")
-    targets = _targets_by(registry, "source_target_id", "target_key").withColumnRenamed(
-        "source_target_id", "target_chembl_id"
-    )
+    targets = registry.select(F.col("source_target_id").alias("target_chembl_id"), "target_key")
     joined = counts.join(targets, "target_chembl_id").join(compounds, "np_id")
     return joined.groupBy("compound_key", "target_key").agg(
         F.sum("_n").cast("int").alias("evidence_count")
@@ -170,10 +163,8 @@ def metabolism_chembl(
     met = left_join_optional(sub, met_records, "metabolite_record_id", "_met_record", ["_met_molregno"])
     met = left_join_optional(met, by_molregno, "_met_molregno", "_molregno_text", ["compound_key"])
     met = met.withColumnRenamed("compound_key", "metabolite_compound_key")
-    targets = _targets_by(registry, "tid", "target_key").select(
-        F.col("tid").cast("bigint").alias("enzyme_tid"), F.col("target_key").alias("metabolism_target_key")
-    )
-    out = met.join(targets, "enzyme_tid", "left")
+    targets = registry.select(F.col("tid").cast("bigint").alias("_tid"), F.col("target_key").alias("metabolism_target_key"))
+    out = left_join_optional(met, targets, "enzyme_tid", "_tid", ["metabolism_target_key"])
     return out.select(
         "substrate_compound_key",
         "metabolite_compound_key",

@@ -40,19 +40,16 @@ def known_inchi_keys(molecules: DataFrame) -> DataFrame:
     )
 
 
-def backfill_inchi_key(best: DataFrame, known_keys: DataFrame) -> DataFrame:
-    """Keep a present key; otherwise take the known key of the same InChI; else null.
+def _with_key(best: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Add ``np_inchi_key``; ``known_keys`` has one row per ``inchi``, so no row is lost or repeated."""
+    key = F.when(~is_missing(F.col("standard_inchi_key")), F.col("standard_inchi_key")).otherwise(F.col("inchi_key"))
+    known = known_keys.select(F.col("inchi").alias("np_inchi"), "inchi_key")
+    return best.join(known, "np_inchi", "left").withColumn("np_inchi_key", key).drop("inchi_key")
 
-    ``known_keys`` has one row per ``inchi`` (see ``known_inchi_keys``), so the
-    left join neither drops nor repeats rows.
-    """
-    return best.join(known_keys, best["np_inchi"] == known_keys["inchi"], "left").select(
-        "np_id",
-        "np_inchi",
-        F.when(~is_missing(F.col("standard_inchi_key")), F.col("standard_inchi_key"))
-        .otherwise(F.col("inchi_key"))
-        .alias("np_inchi_key"),
-    )
+
+def backfill_inchi_key(best: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """Keep a present key; otherwise take the known key of the same InChI; else null."""
+    return _with_key(best, known_keys).select("np_id", "np_inchi", "np_inchi_key")
 
 
 def fingerprints_by_inchi(chembl_fp: DataFrame) -> DataFrame:
@@ -69,41 +66,37 @@ def fingerprints_by_inchi(chembl_fp: DataFrame) -> DataFrame:
     )
 
 
-def np_fingerprints(
-    np_compounds: DataFrame, chembl_fp: DataFrame, known_keys: DataFrame
+def resolve_products(
+    np_compounds: DataFrame, readable: DataFrame, known_keys: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Natural-product fingerprint staging rows, and the products left unresolved.
+    """Natural products whose chosen InChI is that of a readable ChEMBL molecule, and the others.
 
-    Returns ``(np_fp, unresolved)``.  ``np_fp``: source ('np'), np_id,
-    chembl_id (null, ``''`` and ``'NA'`` become null; ``'n.a.'`` is kept as
-    loaded), np_inchi, np_inchi_key (repaired), fingerprint.  ``unresolved``:
-    (np_id, np_inchi) of products whose chosen InChI matches no readable
-    ChEMBL structure.
+    Returns ``(products, unresolved)``.  ``products``: np_id, chembl_id (null,
+    ``''`` and ``'NA'`` become null; ``'n.a.'`` is kept as loaded), np_inchi,
+    np_inchi_key (repaired).  ``unresolved``: np_id, np_inchi.
     """
     best = best_structure(np_compounds)
-    by_inchi = fingerprints_by_inchi(chembl_fp)
-    keyed = best.join(backfill_inchi_key(best, known_keys).select("np_id", "np_inchi_key"), "np_id")
-    resolved = keyed.join(by_inchi, keyed["np_inchi"] == by_inchi["inchi"], "inner")
-    np_fp = resolved.select(
-        F.lit("np").alias("source"),
+    inchis = readable.select(F.col("standard_inchi").alias("np_inchi")).filter(F.col("np_inchi").isNotNull()).distinct()
+    products = _with_key(best, known_keys).join(inchis, "np_inchi", "left_semi").select(
         "np_id",
-        F.when(F.col("chembl_id").isin("", "NA"), F.lit(None).cast("string"))
-        .otherwise(F.col("chembl_id"))
-        .alias("chembl_id"),
+        F.when(~F.col("chembl_id").isin("", "NA"), F.col("chembl_id")).alias("chembl_id"),
         "np_inchi",
         "np_inchi_key",
-        "fingerprint",
     )
-    unresolved = best.join(by_inchi, best["np_inchi"] == by_inchi["inchi"], "left_anti").select(
-        "np_id", "np_inchi"
+    return products, best.join(inchis, "np_inchi", "left_anti").select("np_id", "np_inchi")
+
+
+def add_fingerprints(products: DataFrame, chembl_fp: DataFrame) -> DataFrame:
+    """The natural-product fingerprint staging rows: resolved products with their vector."""
+    vectors = fingerprints_by_inchi(chembl_fp).withColumnRenamed("inchi", "np_inchi")
+    return products.join(vectors, "np_inchi").select(
+        F.lit("np").alias("source"), "np_id", "chembl_id", "np_inchi", "np_inchi_key", "fingerprint"
     )
-    return np_fp, unresolved
 
 
-__all__ = [
-    "backfill_inchi_key",
-    "best_structure",
-    "fingerprints_by_inchi",
-    "known_inchi_keys",
-    "np_fingerprints",
-]
+def np_fingerprints(
+    np_compounds: DataFrame, chembl_fp: DataFrame, known_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Fingerprint staging rows of the resolved natural products, and the unresolved products."""
+    products, unresolved = resolve_products(np_compounds, chembl_fp, known_keys)
+    return add_fingerprints(products, chembl_fp), unresolved

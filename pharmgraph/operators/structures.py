@@ -31,7 +31,6 @@ DEFAULT_RADIUS = 2
 _ATOMS = "array<struct<atom_idx:int,element:string,charge:int>>"
 _BONDS = "array<struct<a:int,b:int,order:int>>"
 DEFAULT_BITS = 2048
-_REST = 1 << 20  # "to the end of the line" for substring
 
 
 def _field(line: Column, start: int, length: int) -> Column:
@@ -42,7 +41,7 @@ def _charge_pairs(tail: Column) -> Column:
     """(atom, charge) pairs of every ``M  CHG`` line, in file order."""
     tokens = F.transform(
         F.filter(tail, lambda ln: ln.startswith("M  CHG")),
-        lambda ln: F.split(F.trim(F.substring(ln, 10, _REST)), " +"),
+        lambda ln: F.split(F.trim(F.substring(ln, F.lit(10), F.length(ln))), " +"),
     )
     return F.flatten(
         F.transform(
@@ -140,29 +139,20 @@ def molfile_graph(molfile: Column) -> Column:
     return F.when(molfile.isNotNull(), let(F.split(molfile, r"\r?\n"), with_lines))
 
 
-def _spread_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def parse_structures(molecules: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_structures(molecules: DataFrame) -> DataFrame:
     """Per molecule: identifiers, ``readable`` flag, atom and bond arrays.
 
     Output: molregno, standard_inchi, standard_inchi_key, readable, atoms, bonds.
-    Molecules without a structure or molfile are unreadable.
-
-    Parsing and fingerprinting cost CPU per row, while a molecule table is
-    few large files, so only the three structure columns are hash-spread
-    by molregno over ``partitions`` tasks (default: the session's shuffle
-    partitions) before the per-row work.
+    Molecules without a structure or molfile are unreadable.  Molfiles, the
+    widest column, are parsed in the task that reads them.
     """
     s = F.col("molecule_structures")
-    n = partitions or _spread_partitions(molecules)
-    spread = molecules.select(
+    rows = molecules.select(
         "molregno",
         s["standard_inchi"].alias("standard_inchi"),
         s["standard_inchi_key"].alias("standard_inchi_key"),
         s["molfile"].alias("molfile"),
-    ).repartition(n, "molregno")
+    )
     unreadable = F.struct(
         F.lit(False).alias("readable"),
         F.lit(None).cast(_ATOMS).alias("atoms"),
@@ -170,9 +160,9 @@ def parse_structures(molecules: DataFrame, partitions: int | None = None) -> Dat
     )
     # The parse is emitted through a one-row generator: Catalyst keeps filters
     # on generator output above the generator, so a later "readable" filter
-    # cannot be pushed (with the whole parse inlined) below the repartition.
+    # does not repeat the whole parse.
     parsed = F.array(F.coalesce(molfile_graph(F.col("molfile")), unreadable))
-    return spread.select("molregno", "standard_inchi", "standard_inchi_key", F.inline(parsed))
+    return rows.select("molregno", "standard_inchi", "standard_inchi_key", F.inline(parsed))
 
 
 _PART = "struct<part:string,atom_idx:int,element:string,charge:int,a:int,b:int,order:int>"
@@ -207,9 +197,9 @@ def structure_tables(molecules: DataFrame) -> DataFrame:
     )
 
 
-def structure_rejects(molecules: DataFrame) -> DataFrame:
-    """Molecules whose molfile is missing or unreadable: (molregno)."""
-    return parse_structures(molecules).filter(~F.col("readable")).select("molregno")
+def readable_molecules(molecules: DataFrame) -> DataFrame:
+    """(molregno, standard_inchi, standard_inchi_key) of molecules with a readable molfile."""
+    return parse_structures(molecules).filter("readable").select("molregno", "standard_inchi", "standard_inchi_key")
 
 
 def feature_arrays(atoms: Column, bonds: Column, radius: int = DEFAULT_RADIUS) -> Column:
@@ -325,24 +315,29 @@ def fold_fingerprint(features: DataFrame, n_bits: int = DEFAULT_BITS) -> DataFra
     ).select("mol_id", dense_bits(F.col("_bits"), n_bits).alias("fingerprint"))
 
 
-def chembl_fingerprints(
+def fingerprinted_molecules(
     molecules: DataFrame, radius: int = DEFAULT_RADIUS, n_bits: int = DEFAULT_BITS
 ) -> DataFrame:
-    """ChEMBL fingerprint staging rows, one per readable molfile.
+    """Every molecule with its fingerprint and whether its molfile is readable.
 
     Columns: source ('chembl'), molregno, standard_inchi, standard_inchi_key,
-    fingerprint (``array<tinyint>`` of ``n_bits``).  Computed row by row,
-    without any shuffle.
+    fingerprint (``array<tinyint>`` of ``n_bits``, null if unreadable),
+    readable.  One pass, row by row.
     """
     feats = feature_arrays(F.col("atoms"), F.col("bonds"), radius)
-    return (
-        parse_structures(molecules)
-        .filter("readable")
-        .select(
-            F.lit("chembl").alias("source"),
-            "molregno",
-            "standard_inchi",
-            "standard_inchi_key",
-            fold_features(F.transform(feats, lambda x: x["feature"]), n_bits).alias("fingerprint"),
-        )
+    vector = fold_features(F.transform(feats, lambda x: x["feature"]), n_bits)
+    return parse_structures(molecules).select(
+        F.lit("chembl").alias("source"),
+        "molregno",
+        "standard_inchi",
+        "standard_inchi_key",
+        F.when(F.col("readable"), vector).alias("fingerprint"),
+        "readable",
     )
+
+
+def chembl_fingerprints(
+    molecules: DataFrame, radius: int = DEFAULT_RADIUS, n_bits: int = DEFAULT_BITS
+) -> DataFrame:
+    """The fingerprint staging rows: one per readable molfile."""
+    return fingerprinted_molecules(molecules, radius, n_bits).filter("readable").drop("readable")

@@ -12,14 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pharmgraph.functions.columns import bounded_broadcast, stable_key
+from pharmgraph.functions.columns import stable_key
 
 CHEMBL = "chembl"
-# Row bound under which a target lookup is broadcast to every executor.  The
-# widest broadcast row (accession -> target with names) is about 100 bytes,
-# so the bound keeps a broadcast near 50 MB; real target catalogues hold
-# tens of thousands of rows.  Past it the join is a shuffle join.
-LOOKUP_BROADCAST_ROWS = 500_000
 
 
 def target_key(chembl_id: F.Column) -> F.Column:
@@ -33,11 +28,7 @@ def target_registry(targets: DataFrame, target_types: DataFrame) -> DataFrame:
     Columns: target_key, source, source_target_id, tid, pref_name,
     target_type, organism, tax_id, is_protein (never null).
     """
-    types = bounded_broadcast(
-        target_types.select("target_type", "parent_type"),
-        LOOKUP_BROADCAST_ROWS,
-    )
-    return targets.join(types, "target_type", "left").select(
+    return targets.join(target_types.select("target_type", "parent_type"), "target_type", "left").select(
         target_key(F.col("chembl_id")).alias("target_key"),
         F.lit(CHEMBL).alias("source"),
         F.col("chembl_id").alias("source_target_id"),
@@ -52,12 +43,7 @@ def target_registry(targets: DataFrame, target_types: DataFrame) -> DataFrame:
 
 def target_protein_classes(targets: DataFrame, protein_classification: DataFrame) -> DataFrame:
     """Distinct (target_key, protein_class_id, class_level, pref_name) via components."""
-    classes = bounded_broadcast(
-        protein_classification.select(
-            F.col("protein_class_id").alias("class_id"), "class_level", "pref_name"
-        ),
-        LOOKUP_BROADCAST_ROWS,
-    )
+    classes = protein_classification.select(F.col("protein_class_id").alias("class_id"), "class_level", "pref_name")
     pairs = (
         targets.select(target_key(F.col("chembl_id")).alias("target_key"), F.explode("components").alias("c"))
         .select("target_key", F.explode("c.protein_class_ids").alias("class_id"))
@@ -94,9 +80,7 @@ def target_subset_edges(targets: DataFrame, registry: DataFrame) -> DataFrame:
         F.when(F.col("_kind") == "SUBSET OF", F.col("_tid")).otherwise(F.col("_rel")).alias("_child"),
         F.when(F.col("_kind") == "SUBSET OF", F.col("_rel")).otherwise(F.col("_tid")).alias("_parent"),
     )
-    keys = bounded_broadcast(
-        registry.select(F.col("tid").cast("bigint").alias("_k_tid"), "target_key"), LOOKUP_BROADCAST_ROWS
-    )
+    keys = registry.select(F.col("tid").cast("bigint").alias("_k_tid"), "target_key")
     child = keys.select(F.col("_k_tid").alias("_child"), F.col("target_key").alias("child_target_key"))
     parent = keys.select(F.col("_k_tid").alias("_parent"), F.col("target_key").alias("parent_target_key"))
     return (
@@ -150,11 +134,8 @@ def single_protein_targets(targets: DataFrame) -> DataFrame:
 
 def uniprot_target_keys(single_protein: DataFrame, registry: DataFrame) -> DataFrame:
     """Accession → key of single-protein ChEMBL protein targets, with the target's organism."""
-    proteins = bounded_broadcast(
-        registry.filter((F.col("source") == CHEMBL) & F.col("is_protein")).select(
-            "tid", "target_key", "source_target_id", "pref_name", "organism", "tax_id"
-        ),
-        LOOKUP_BROADCAST_ROWS,
+    proteins = registry.filter((F.col("source") == CHEMBL) & F.col("is_protein")).select(
+        "tid", "target_key", "source_target_id", "pref_name", "organism", "tax_id"
     )
     return single_protein.select("uniprot_id", "tid").join(proteins, "tid").select(
         "uniprot_id",

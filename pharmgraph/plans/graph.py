@@ -10,7 +10,7 @@ rewrites every table whole and gives identical contents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -24,11 +24,12 @@ from pharmgraph.operators import interactions as E
 from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import structures as S
 from pharmgraph.operators import targets as T
-from pharmgraph.operators.audit import TableSpec
+from pharmgraph.operators.audit import TableSpec, graph_integrity_audit
 from pharmgraph.operators.drugs import drug_enzyme_actions
+from pharmgraph.plans.workspace import files_state, is_written, stored_once
 from pharmgraph.sources.csv_io import ENZYME_STAGING_COLUMNS
 from pharmgraph.sources.drug_xml import parse_drugs
-from pharmgraph.sources.tables import Inputs
+from pharmgraph.sources.tables import INPUT_TABLES, Inputs
 
 GRAPH_TABLES = (
     "compound",
@@ -60,7 +61,6 @@ GRAPH_TABLES = (
     "kingdom_superkingdom",
     "organism_compound",
 )
-STAGING_TABLES = ("chembl_fp", "np_fp", "enzyme_action")
 
 def _ck(col: str = "compound_key") -> tuple[str, str, str]:
     return (col, "compound", "compound_key")
@@ -176,13 +176,27 @@ class GraphFrames:
         self.n_bits = n_bits
 
     # staging
+    def _once(self, name: str, make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A table made from the molecules: parsed on first use, then read back while their files stay the same."""
+        inputs = self.inputs
+        return stored_once(inputs.spark, inputs.data_dir, name, ["molecules"], lambda: make(inputs["molecules"]))
+
+    @cached_property
+    def structures(self) -> DataFrame:
+        name = f"fingerprinted-molecules-{self.radius}-{self.n_bits}"
+        return self._once(name, lambda m: S.fingerprinted_molecules(m, self.radius, self.n_bits))
+
+    @cached_property
+    def readable(self) -> DataFrame:
+        return self._once("readable-molecules", S.readable_molecules)
+
     @cached_property
     def chembl_fp(self) -> DataFrame:
-        return S.chembl_fingerprints(self.inputs["molecules"], self.radius, self.n_bits)
+        return self.structures.filter("readable").drop("readable")
 
     @cached_property
     def chembl_fp_rejects(self) -> DataFrame:
-        return S.structure_rejects(self.inputs["molecules"])
+        return self.structures.filter("not readable").select("molregno")
 
     @cached_property
     def known_keys(self) -> DataFrame:
@@ -190,12 +204,16 @@ class GraphFrames:
 
     @cached_property
     def _np(self) -> tuple[DataFrame, DataFrame]:
-        return N.np_fingerprints(self.inputs["np_compounds"], self.chembl_fp, self.known_keys)
+        return N.resolve_products(self.inputs["np_compounds"], self.readable, self.known_keys)
 
     @cached_property
-    def np_fp(self) -> DataFrame:
+    def np_products(self) -> DataFrame:
         return self._np[0]
 
+    @cached_property
+    def np_fp(self) -> DataFrame:
+        return N.add_fingerprints(self.np_products, self.chembl_fp)
+
     @cached_property
     def np_unresolved(self) -> DataFrame:
         return self._np[1]
@@ -215,15 +233,15 @@ class GraphFrames:
 
     @cached_property
     def compound(self) -> DataFrame:
-        return C.compound_registry(self.chembl_fp, self.np_fp)
+        return C.compound_registry(self.readable, self.np_products)
 
     @cached_property
     def mapping_chembl(self) -> DataFrame:
-        return C.mapping_chembl(self.compound, self.chembl_fp_ids)
+        return C.mapping_chembl(self.compound, C.attach_chembl_id(self.readable, self.inputs["molecules"]))
 
     @cached_property
     def mapping_np(self) -> DataFrame:
-        return C.mapping_np(self.compound, self.np_fp)
+        return C.mapping_np(self.compound, self.np_products)
 
     @cached_property
     def compound_mapping(self) -> DataFrame:
@@ -231,7 +249,7 @@ class GraphFrames:
 
     @cached_property
     def compound_properties(self) -> DataFrame:
-        return C.compound_properties(self.compound, self.chembl_fp, self.inputs["molecules"])
+        return C.compound_properties(self.compound, self.readable, self.inputs["molecules"])
 
     @cached_property
     def preferred_names(self) -> DataFrame:
@@ -383,7 +401,7 @@ class GraphFrames:
 
 # Write order: each step may read tables stored by earlier steps.
 _STAGING_STEPS = (
-    ("chembl_fp", "chembl_fp_rejects", "enzyme_action_extract"),
+    ("structures", "enzyme_action_extract"),
     ("np_fp", "np_unresolved", "enzyme_action"),
 )
 _STAGES = (
@@ -392,7 +410,7 @@ _STAGES = (
     tuple(t for t in GRAPH_TABLES if t not in ("compound", "compound_mapping", "target")),
 )
 # Stored tables that later steps read back instead of recomputing.
-_REREAD = ("chembl_fp", "np_fp", "enzyme_action_extract", "compound", "compound_mapping", "target")
+_REREAD = ("structures", "np_fp", "enzyme_action_extract", "compound", "compound_mapping", "target")
 _PARTITION_BY = {"compound_mapping": ("source",)}
 # Number of table writes of one step running as concurrent Spark jobs.
 CONCURRENT_WRITES = 8
@@ -425,58 +443,75 @@ def _write_step(spark: SparkSession, g: GraphFrames, names: tuple[str, ...], fol
 
 
 BUILD_STATE = "_build_state"
-_STATE_SCHEMA = "state string, data_dir string"
+_STATE_SCHEMA = "state string, data_dir string, inputs string"
+
+
+def inputs_state(inputs: Inputs) -> str:
+    """A digest of the input tables' files; it changes when any of them does."""
+    return files_state(inputs.spark, [f"{inputs.data_dir}/{name}.parquet" for name in INPUT_TABLES])
 
 
-def record_build_state(spark: SparkSession, out_dir: str, state: str, data_dir: str) -> None:
-    """Store (state, input folder) of the build below ``out_dir``, replacing the earlier record."""
-    spark.createDataFrame([(state, data_dir)], _STATE_SCHEMA).coalesce(1).write.mode("overwrite").json(
+def record_build_state(spark: SparkSession, out_dir: str, state: str, data_dir: str, inputs: str) -> None:
+    """Store state, input folder and input digest of the build below ``out_dir``, replacing the earlier record."""
+    spark.createDataFrame([(state, data_dir, inputs)], _STATE_SCHEMA).coalesce(1).write.mode("overwrite").json(
         f"{out_dir}/{BUILD_STATE}"
     )
 
 
-def build_state(spark: SparkSession, out_dir: str) -> tuple[str, str] | None:
-    """(state, input folder) of the last build below ``out_dir``, or None when there is none.
+def build_state(spark: SparkSession, out_dir: str) -> tuple[str, str, str] | None:
+    """(state, input folder, input digest) of the last build below ``out_dir``, or None when there is none.
 
     ``state`` is ``'building'`` from the start of a build until its last
-    table is stored, then ``'complete'``; a stopped build stays ``'building'``.
+    table is stored (and audited, in a strict build), then ``'complete'``; a
+    stopped or rejected build stays ``'building'``.
     """
     try:
         rows = spark.read.schema(_STATE_SCHEMA).json(f"{out_dir}/{BUILD_STATE}").collect()
     except AnalysisException:
         return None
-    return (rows[0].state, rows[0].data_dir) if len(rows) == 1 else None
+    return tuple(rows[0]) if len(rows) == 1 else None
 
 
-def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> DataFrame:
+def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str, strict: bool = False) -> DataFrame:
     """Write the staging tables and all 28 graph tables below ``out_dir``.
 
-    Layout: ``<out_dir>/staging/<name>`` for chembl_fp, chembl_fp_rejects,
-    np_fp, np_unresolved, enzyme_action (nine loaded columns) and
-    enzyme_action_extract (all ten extract columns), and ``<out_dir>/<table>`` for
-    the graph (``compound_mapping`` partitioned by ``source``).  Staging
-    tables are written first.  Returns (table_name, n_rows) of every graph
-    table, counted from the stored files.  ``<out_dir>/_build_state``
-    records whether the build finished (see ``build_state``).
+    Layout: ``<out_dir>/staging/<name>`` for structures (every molecule with its
+    fingerprint and whether it is readable), np_fp, np_unresolved,
+    enzyme_action (nine loaded columns) and enzyme_action_extract (all ten
+    extract columns), and ``<out_dir>/<table>`` for the graph
+    (``compound_mapping`` partitioned by ``source``).  Staging tables are
+    written first.  With ``strict``, a graph that breaks any of its constraints
+    raises ``IntegrityError`` and the build isn't complete.  Returns
+    (table_name, n_rows) of every graph table, counted from the stored files.
+    ``<out_dir>/_build_state`` records whether the build finished (see
+    ``build_state``).
     """
-    record_build_state(spark, out_dir, "building", inputs.data_dir)
+    state = inputs_state(inputs)
+    record_build_state(spark, out_dir, "building", inputs.data_dir, state)
     g = GraphFrames(inputs)
-    for step in _STAGING_STEPS:
-        _write_step(spark, g, step, f"{out_dir}/staging")
+    g.structures = S.fingerprinted_molecules(inputs["molecules"], g.radius, g.n_bits)
+    _write_step(spark, g, _STAGING_STEPS[0], f"{out_dir}/staging")
+    g.readable = g.chembl_fp.drop("fingerprint")
+    _write_step(spark, g, _STAGING_STEPS[1], f"{out_dir}/staging")
+    g.np_products = g.np_fp.drop("fingerprint")
     for step in _STAGES:
         _write_step(spark, g, step, out_dir)
-    record_build_state(spark, out_dir, "complete", inputs.data_dir)
+    if strict:
+        graph_integrity_audit(read_graph(spark, out_dir), GRAPH_SPECS, strict=True)
+    record_build_state(spark, out_dir, "complete", inputs.data_dir, state)
     return graph_row_counts(spark, out_dir)
 
 
 def ensure_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> None:
-    """Build the graph below ``out_dir`` unless a complete build of the same inputs is stored there.
+    """Build the graph below ``out_dir`` unless a complete build of the same input files is stored there.
 
     Jobs that read the built graph (the audits) call this, so after one
     build in an application they read the stored tables instead of
-    rebuilding; a stopped or different build is rebuilt whole.
+    rebuilding.  A stopped build, changed input files or a missing table make
+    it build again.
     """
-    if build_state(spark, out_dir) != ("complete", inputs.data_dir):
+    wanted = ("complete", inputs.data_dir, inputs_state(inputs))
+    if build_state(spark, out_dir) != wanted or not all(is_written(spark, f"{out_dir}/{t}") for t in GRAPH_TABLES):
         build_graph(spark, inputs, out_dir)
 
 

@@ -16,6 +16,7 @@ from pharmgraph.operators import compounds as C
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import hierarchies as H
 from pharmgraph.operators import interactions as E
+from pharmgraph.operators import interplay as Q
 from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import profiling as P
 from pharmgraph.operators import structures as S
@@ -24,7 +25,7 @@ from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, StoredGraph, build_
 from pharmgraph.plans.workspace import work_path
 from pharmgraph.sources import csv_io
 from pharmgraph.sources import tables as I
-from pharmgraph.sources.drug_xml import parse_drugs
+from pharmgraph.sources.drug_xml import malformed_drugs, parse_drugs
 
 
 def _g(spark: SparkSession, data_dir: str) -> GraphFrames:
@@ -64,8 +65,10 @@ def fold_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 def chembl_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the chembl_fp staging table and its rejects; return the stored rows."""
     g = _g(spark, data_dir)
+    every = S.fingerprinted_molecules(g.inputs["molecules"], g.radius, g.n_bits)
+    g.structures = _write_and_read(spark, data_dir, every, "staging", "chembl_fp")
     _write_and_read(spark, data_dir, g.chembl_fp_rejects, "staging", "chembl_fp_rejects")
-    return _write_and_read(spark, data_dir, g.chembl_fp, "staging", "chembl_fp")
+    return g.chembl_fp
 
 
 def best_structure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,14 +158,8 @@ def natural_product_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compound_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One fingerprint per compound.
-
-    The ChEMBL staging rows feed the registry, the NP vectors and the pick,
-    so they are checkpointed (computed once, stored in the shared folder).
-    """
-    g = _g(spark, data_dir)
-    g.chembl_fp = g.chembl_fp.checkpoint()
-    return g.compound_fingerprint
+    """One fingerprint per compound."""
+    return _g(spark, data_dir).compound_fingerprint
 
 
 def compound_fingerprint_chembl_np_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,6 +221,11 @@ def drug_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.drug_identifiers(_drugs(spark, data_dir))
 
 
+def malformed_drug_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug records that are no well-formed XML and so give no rows."""
+    return malformed_drugs(I.load_table(spark, data_dir, "drug_xml"))
+
+
 def drug_chembl_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drugs with several exact ChEMBL ids, or only case variants of the resource name."""
     return X.drug_chembl_id_conflicts(_drugs(spark, data_dir))
@@ -248,7 +250,7 @@ def enzyme_action_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enzyme_action_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV extract loaded into the nine-column staging shape by header name."""
-    path = work_path(spark, data_dir, "exports", "enzyme_action_csv")
+    path = work_path(spark, data_dir, "exports", "enzyme_action_load_csv")
     csv_io.export_enzyme_actions(X.drug_enzyme_actions(_drugs(spark, data_dir)), path)
     return csv_io.load_enzyme_action_staging(spark, path)
 
@@ -386,6 +388,43 @@ def staging_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.staging_row_count(I.load_table(spark, data_dir, "np_activities"))
 
 
+# --- questions to the graph --------------------------------------------------------------
+
+def drug_enzyme_natural_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Natural products active on each enzyme that metabolises a drug."""
+    g = _g(spark, data_dir)
+    return Q.drug_enzyme_natural_products(g.compound_metabolism, g.np_activity_edges)
+
+
+def drug_drug_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug pairs where one affects an enzyme that metabolises the other."""
+    g = _g(spark, data_dir)
+    return Q.drug_drug_interactions(g.compound_metabolism, g.compound_enzyme_effect)
+
+
+def organism_drug_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organisms whose natural products act on an enzyme that metabolises a drug."""
+    g = _g(spark, data_dir)
+    return Q.organism_drug_interactions(
+        g.compound_metabolism, g.compound_target_pd, g.compound_enzyme_effect, g.organism_compound, g.organism
+    )
+
+
+def protein_class_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets, compounds and natural products of every protein class with the classes below it."""
+    g = _g(spark, data_dir)
+    return Q.protein_class_compounds(
+        g.inputs["protein_classification"], g.target_protein_class, g.compound_target_pd, g.compound_natural_product
+    )
+
+
+def graph_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph as a node list and a typed edge list, both written; returns the edges."""
+    graph = _built_graph(spark, data_dir)
+    _write_and_read(spark, data_dir, Q.node_list(graph), "exports", "nodes")
+    return _write_and_read(spark, data_dir, Q.edge_list(graph), "exports", "edges")
+
+
 # --- graph build and audits --------------------------------------------------------------
 
 def _built_graph(spark: SparkSession, data_dir: str) -> StoredGraph:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pharmgraph.operators.drugs import ENZYME_ACTION_COLUMNS
+from pharmgraph.operators.natural_products import known_inchi_keys, np_fingerprints
+from pharmgraph.operators.structures import chembl_fingerprints
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -73,21 +75,19 @@ def load_enzyme_action_staging(spark: SparkSession, path: str) -> DataFrame:
 
 
 FINGERPRINT_COLUMNS = ("source", "molregno", "standard_inchi", "standard_inchi_key", "fingerprint")
+NP_FINGERPRINT_COLUMNS = ("source", "np_id", "chembl_id", "np_inchi", "np_inchi_key", "fingerprint")
 _VECTOR = T.ArrayType(T.ByteType())
 
 
-def export_fingerprints(chembl_fp: DataFrame, path: str) -> None:
+def export_fingerprints(rows: DataFrame, path: str, columns: tuple[str, ...] = FINGERPRINT_COLUMNS) -> None:
     """Write fingerprint rows with the vector as a JSON list such as ``[0,1,0]``."""
-    write_csv(
-        chembl_fp.select(
-            "source",
-            F.col("molregno").cast("string").alias("molregno"),
-            "standard_inchi",
-            "standard_inchi_key",
-            F.to_json(F.col("fingerprint")).alias("fingerprint"),
-        ),
-        path,
-    )
+    write_csv(rows.select(*columns).withColumn("fingerprint", F.to_json("fingerprint")), path)
+
+
+def read_np_fingerprints(spark: SparkSession, path: str) -> DataFrame:
+    """Read natural-product fingerprint rows back."""
+    rows = read_csv_by_header(spark, path, NP_FINGERPRINT_COLUMNS)
+    return rows.withColumn("fingerprint", F.from_json("fingerprint", _VECTOR))
 
 
 def read_fingerprints(spark: SparkSession, path: str) -> DataFrame:
@@ -143,6 +143,32 @@ def read_structures_csv(
     return out
 
 
+def fingerprint_structures_csv(spark: SparkSession, structures_path: str, out_path: str) -> DataFrame:
+    """Fingerprint the molecules of a structures CSV, write them as a CSV and read that back.
+
+    Earlier output at ``out_path`` is replaced.
+    """
+    rows = read_structures_csv(spark, structures_path)
+    molecules = rows.select("molregno", F.struct("molfile", "standard_inchi", "standard_inchi_key").alias("molecule_structures"))
+    export_fingerprints(chembl_fingerprints(molecules), out_path)
+    return read_fingerprints(spark, out_path)
+
+
+def fingerprint_natural_products_csv(
+    spark: SparkSession, products_path: str, molecules: DataFrame, out_path: str, unresolved_path: str
+) -> DataFrame:
+    """Fingerprint the natural products of a CSV against known molecules, write them as a CSV and read that back.
+
+    Missing structure keys are repaired.  Products whose structure no readable
+    molecule has are written to ``unresolved_path``.  Earlier output is replaced.
+    """
+    products = read_structures_csv(spark, products_path, NP_RAW_COLUMNS, NP_RAW_OPTIONAL).withColumnRenamed("InChI", "inchi")
+    rows, unresolved = np_fingerprints(products, chembl_fingerprints(molecules), known_inchi_keys(molecules))
+    write_csv(unresolved, unresolved_path)
+    export_fingerprints(rows, out_path, NP_FINGERPRINT_COLUMNS)
+    return read_np_fingerprints(spark, out_path)
+
+
 def export_structures(molecules: DataFrame, path: str) -> None:
     """Write (molregno, molfile, standard_inchi, standard_inchi_key) as a header CSV."""
     s = F.col("molecule_structures")

@@ -13,19 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Read schema of one top-level drug element (attributes carry a leading '_',
-# element text with attributes lands in '_VALUE').
+# element text with attributes lands in '_VALUE').  Elements of which the first
+# counts are arrays, as Spark would keep the last of a single value.
+# '_malformed' has the text of an element that is no well-formed XML.
 DRUG_SCHEMA = (
     "`drugbank-id` array<struct<_VALUE:string, _primary:string>>, "
-    "name string, "
+    "name array<string>, "
     "`external-identifiers` struct<`external-identifier`:array<struct<resource:string, identifier:string>>>, "
     "enzymes struct<enzyme:array<struct<"
-    "name:string, "
-    "organism:struct<_VALUE:string, `_ncbi-taxonomy-id`:string>, "
+    "name:array<string>, "
+    "organism:array<struct<_VALUE:string, `_ncbi-taxonomy-id`:string>>, "
     "actions:struct<action:array<string>>, "
-    "polypeptide:array<struct<_id:string, `gene-name`:string>>>>>"
+    "polypeptide:array<struct<_id:string, `gene-name`:array<string>>>>>>, "
+    "_malformed string"
 )
 
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE"}
+XML_OPTIONS = {
+    "ignoreSurroundingSpaces": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "_malformed",
+}
 
 
 def parse_drugs(drug_xml: DataFrame, xml_col: str = "xml") -> DataFrame:
@@ -33,6 +40,11 @@ def parse_drugs(drug_xml: DataFrame, xml_col: str = "xml") -> DataFrame:
     return drug_xml.withColumn("drug", F.from_xml(F.col(xml_col), DRUG_SCHEMA, XML_OPTIONS))
 
 
+def malformed_drugs(drug_xml: DataFrame) -> DataFrame:
+    """(drug_seq, xml) of the records that can't be parsed; the extract has no rows from them."""
+    return parse_drugs(drug_xml).filter("drug._malformed is not null or (drug is null and xml is not null)").select("drug_seq", "xml")
+
+
 def read_drug_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a whole drug export file as one row per top-level ``<drug>`` element.
 
@@ -44,7 +56,7 @@ def read_drug_export(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.format("xml")
         .option("rowTag", "drug")
-        .option("ignoreSurroundingSpaces", "false")
+        .options(**XML_OPTIONS)
         .schema(DRUG_SCHEMA)
         .load(path)
     )

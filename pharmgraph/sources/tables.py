@@ -7,7 +7,6 @@ cast to the declared types.  A missing declared column fails the job.
 
 from __future__ import annotations
 
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -260,12 +259,15 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_inputs(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = INPUT_TABLES) -> DataFrame:
     """One row per input table: its row count and number of declared columns.
 
-    Counting goes through the conforming scan, so a table that lacks a
-    declared column fails here rather than deep inside a later job.
+    Every declared value is read and cast, so a table that lacks a declared
+    column, or holds a value that isn't of the declared type, fails here
+    rather than deep inside a later job.
     """
+    # The combined hash makes Spark evaluate all columns; it is null for an empty table only.
     parts = [
         load_table(spark, data_dir, name)
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.bit_xor(F.xxhash64("*")).alias("_values"))
+        .filter((F.col("n_rows") == 0) | F.col("_values").isNotNull())
         .select(
             F.lit(name).alias("table_name"),
             F.col("n_rows"),
@@ -291,7 +293,3 @@ class Inputs:
         if name not in self._cache:
             self._cache[name] = load_table(self.spark, self.data_dir, name)
         return self._cache[name]
-
-    @cached_property
-    def names(self) -> tuple[str, ...]:
-        return INPUT_TABLES

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pandas
 import pytest
 from pyspark.sql import functions as F
 
-from pharmgraph.operators.audit import IntegrityError, graph_integrity_audit
+from pharmgraph.operators.audit import IntegrityError, audit_references, graph_integrity_audit
 from pharmgraph.plans.graph import (
     GRAPH_SPECS,
     GRAPH_TABLES,
@@ -13,6 +16,7 @@ from pharmgraph.plans.graph import (
     build_graph,
     build_state,
     ensure_graph,
+    inputs_state,
     read_graph,
 )
 from pharmgraph.sources.tables import INPUT_SCHEMAS, Inputs, MissingColumnError, conform, load_inputs
@@ -46,19 +50,51 @@ def test_rebuild_gives_identical_tables(spark, sf0001, built):
 
 def test_build_records_completion(spark, sf0001, built):
     out, _ = built
-    assert build_state(spark, out) == ("complete", sf0001)
-
-
-def test_ensure_graph_reuses_only_a_complete_build_of_the_same_inputs(spark, sf0001, tmp_path):
-    out = str(tmp_path / "graph")
-    record_build_state(spark, out, "complete", sf0001)
-    ensure_graph(spark, Inputs(spark, sf0001), out)
-    assert not (tmp_path / "graph" / "compound").exists()
-    # A build that stopped part way is rebuilt whole.
-    record_build_state(spark, out, "building", sf0001)
-    ensure_graph(spark, Inputs(spark, sf0001), out)
-    assert (tmp_path / "graph" / "compound").exists()
-    assert build_state(spark, out) == ("complete", sf0001)
+    assert build_state(spark, out) == ("complete", sf0001, inputs_state(Inputs(spark, sf0001)))
+
+
+def _orphans(spark, out):
+    rows = audit_references(read_graph(spark, out), GRAPH_SPECS).filter("rule = 'ref:atc5_code->atc'").collect()
+    return rows[0].n_violations
+
+
+def test_ensure_graph_follows_the_input_files(spark, sf0001, tmp_path):
+    data, out = tmp_path / "data", tmp_path / "graph"
+    shutil.copytree(sf0001, data, copy_function=shutil.copyfile)
+    inputs = Inputs(spark, str(data))
+    ensure_graph(spark, inputs, str(out))
+    built = (out / "compound" / "_SUCCESS").stat().st_mtime_ns
+    orphans = _orphans(spark, str(out))
+    ensure_graph(spark, inputs, str(out))
+    assert (out / "compound" / "_SUCCESS").stat().st_mtime_ns == built  # nothing changed: reused
+
+    atc = pandas.read_parquet(data / "atc_classification.parquet")
+    atc.head(len(atc) // 2).to_parquet(data / "atc_classification.parquet")  # replaced in place
+    inputs = Inputs(spark, str(data))
+    ensure_graph(spark, inputs, str(out))
+    assert _orphans(spark, str(out)) > orphans
+
+    # A build that stopped part way, or lost a table, is built again.
+    record_build_state(spark, str(out), "building", str(data), inputs_state(inputs))
+    ensure_graph(spark, inputs, str(out))
+    assert build_state(spark, str(out)) == ("complete", str(data), inputs_state(inputs))
+    (out / "atc" / "_SUCCESS").unlink()
+    ensure_graph(spark, inputs, str(out))
+    assert (out / "atc" / "_SUCCESS").exists()
+
+
+def test_strict_build_fails_on_a_broken_constraint(spark, data_root, tmp_path):
+    inputs = Inputs(spark, f"{data_root}/sf0.01")  # some ATC codes are unknown there
+    with pytest.raises(IntegrityError, match="atc5_code"):
+        build_graph(spark, inputs, str(tmp_path), strict=True)
+    assert build_state(spark, str(tmp_path))[0] == "building"
+
+
+def test_load_inputs_fails_on_a_value_of_another_type(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/metabolism.parquet")
+    rows.withColumn("tax_id", F.when(F.col("met_id") > 3, "abc").otherwise("1")).write.parquet(f"{tmp_path}/metabolism.parquet")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        load_inputs(spark, str(tmp_path), ("metabolism",)).collect()
 
 
 def test_every_rule_reports_and_keys_are_clean(spark, built):

@@ -9,7 +9,7 @@ import pytest
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import interactions as E
 from pharmgraph.sources import csv_io
-from pharmgraph.sources.drug_xml import parse_drugs, read_drug_export
+from pharmgraph.sources.drug_xml import malformed_drugs, parse_drugs, read_drug_export
 from pharmgraph.sources.tables import load_table
 from tests.conftest import as_multiset
 
@@ -214,3 +214,20 @@ def test_chembl_id_conflicts_match_element_tree(spark, data_root, folder):
         for r in X.drug_chembl_id_conflicts(parse_drugs(table)).collect()
     )
     assert got == expected
+
+
+def test_malformed_records_are_listed(spark):
+    # Invented records: the second one is cut off.
+    rows = [(1, DRUG_1), (2, DRUG_1[:900]), (3, None), (4, DRUG_2)]
+    records = spark.createDataFrame(rows, "drug_seq long, xml string")
+    assert [tuple(r) for r in malformed_drugs(records).collect()] == [rows[1]]
+    assert {r.drugbank_id for r in X.drug_enzyme_actions(parse_drugs(records)).collect()} == {"DB1"}
+
+
+def test_first_of_a_repeated_element_counts(spark):
+    # An invented record with elements given twice.
+    xml = """<drug><drugbank-id primary="true">D</drugbank-id><name>First</name><name>Second</name><enzymes><enzyme>
+      <name>E1</name><name>E2</name><organism ncbi-taxonomy-id="1">A</organism><organism ncbi-taxonomy-id="2">B</organism>
+      <polypeptide id="P"><gene-name>G1</gene-name><gene-name>G2</gene-name></polypeptide></enzyme></enzymes></drug>"""
+    row = X.drug_enzyme_actions(parse_drugs(spark.createDataFrame([(1, xml)], "drug_seq long, xml string"))).first()
+    assert (row.drug_name, row.enzyme_name, row.organism, row.tax_id, row.gene_name) == ("First", "E1", "A", "1", "G1")

@@ -61,3 +61,4 @@ def test_plan_has_no_python_pairs_or_global_windows(spark, sf0001, name):
     assert not [n for n in PYTHON_NODES if n in plan]
     assert not [n for n in PAIR_NODES if n in plan]
     assert not _unpartitioned_windows(plan)
+    assert plan.count("molfile:string") <= 1  # molfiles are read and parsed once at most
