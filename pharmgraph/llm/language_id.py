@@ -1,12 +1,12 @@
 """Language of texts by prediction by partial matching over bytes.
 
-For each language a context tree holds how often every byte followed the up to
-``ORDER`` bytes before it.  Coding a byte takes the longest context that the
-language has seen; where the byte never followed it, an escape is paid and the
-next shorter context is asked, down to a uniform code of 8 bits.  After
-training the counts are frozen and all code lengths computed, so scoring a
-text is a sum of looked-up lengths.  The language that codes the whole text
-in the fewest bits is predicted.
+For each language a context tree holds how often every byte, with A-Z read as
+a-z, followed the up to ``ORDER`` bytes before it.  Coding a byte takes the
+longest context that the language has seen; where the byte never followed it,
+an escape is paid and the next shorter context is asked, down to a uniform code
+of 8 bits.  After training the counts are frozen and all code lengths computed,
+so scoring a text is a sum of looked-up lengths.  The language that codes the
+whole text in the fewest bits is predicted.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmgraph.llm.words import text_blocks
+from pharmgraph.llm.words import LOWER, text_blocks
 
 ORDER = 3
 #: About as many characters of whole texts are learned for each language.
 TRAINING_CHARS = 3_000_000
 UNDETERMINED = "und"
+#: Bits that a byte takes when nothing is known of a text.
+UNIFORM_BITS = 8.0
 
 
 class Level(NamedTuple):
@@ -46,7 +48,7 @@ class LanguageModel(NamedTuple):
 
 def _grams(data: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
     """Every byte packed behind the ``order`` bytes before it; bytes before a text's start are left out."""
-    n = max(0, len(data) - order)
+    data, n = LOWER[data], max(0, len(data) - order)
     grams = np.zeros(n, dtype=np.uint32)
     for k in range(order + 1):
         grams = (grams << np.uint32(8)) | data[k : k + n]
@@ -82,7 +84,7 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _code_lengths(level: int, grams: np.ndarray, levels: list[Level], width: int) -> np.ndarray:
     """Bits that every language needs for grams that levels from ``level`` down describe."""
     if level < 0:
-        return np.full((len(grams), width), 8.0, dtype=np.float32)
+        return np.full((len(grams), width), UNIFORM_BITS, dtype=np.float32)
     at, known = _look_up(levels[level].grams, grams)
     bits = levels[level].bits[at]
     rest = grams[~known]
@@ -135,7 +137,7 @@ def train(labelled: DataFrame, lang_column: str = "lang", text_column: str = "te
 
 def text_bits(model: LanguageModel, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bits that each language needs for each of the texts of a block; rows are texts."""
-    width, n = len(model.languages), len(data)
+    data, width, n = LOWER[data], len(model.languages), len(data)
     bits = np.zeros((n + 1, width))
     place = np.arange(n) - np.repeat(bounds[:-1], np.diff(bounds))
     packed = np.zeros(n, dtype=np.uint32)
@@ -190,6 +192,29 @@ def predict_language(
     return rows.mapInArrow(partial(_predict, shared), schema)
 
 
+def _written(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    model = model.value
+    for batch in batches:
+        keep = batch.column(batch.num_columns - 1).fill_null(False).to_numpy(zero_copy_only=False).copy()
+        if model.languages:
+            for block in text_blocks(batch.column(batch.num_columns - 2)):
+                last = block.first + len(block.bounds) - 1
+                bits = text_bits(model, block.data, block.bounds).min(axis=1)
+                keep[block.first : last] &= bits < UNIFORM_BITS * np.diff(block.bounds)
+        yield pa.RecordBatch.from_arrays(batch.columns[:-2], names=batch.schema.names[:-2]).filter(pa.array(keep))
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, that have letters and that some language codes better than a uniform code.
+
+    A model without languages only asks for letters.  Rows stay where they are: nothing is shuffled.
+    """
+    text, spare = F.col(text_column), max(docs.columns, key=len)  # longer names can't clash
+    rows = docs.select("*", text.alias(f"{spare}_text"), text.rlike(r"\p{L}").alias(f"{spare}_letters"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return rows.mapInArrow(partial(_written, shared), docs.schema)
+
+
 def _fold(parts: int):
     return F.crc32(F.col("doc_id").cast("string")) % parts
 

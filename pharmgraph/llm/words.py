@@ -15,11 +15,12 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 18
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Every byte with A-Z as a-z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _rng = np.random.default_rng(20)
-_BYTE_VALUE = _rng.integers(0, 2**64, 256, dtype=np.uint64)[_LOWER]
+_BYTE_VALUE = _rng.integers(0, 2**64, 256, dtype=np.uint64)[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = _rng.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -100,7 +101,7 @@ def words(block: Block, inside: np.ndarray) -> Words:
     edge = np.zeros(n + 1, dtype=bool)
     edge[bounds] = True
     member = np.zeros(n + 2, dtype=bool)
-    member[1:-1] = inside[_LOWER[data]]
+    member[1:-1] = inside[LOWER[data]]
     starts = np.flatnonzero(member[1:-1] & (edge[:-1] | ~member[:-2]))
     ends = np.flatnonzero(member[1:-1] & (edge[1:] | ~member[2:])) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
