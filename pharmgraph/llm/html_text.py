@@ -165,7 +165,8 @@ def main_text(html: str | None) -> str:
     blocks = text_blocks_of(html or "")
     holders: dict[int, Element] = {}
     for block in blocks:
-        points = len(block.text) / 100 + sum(map(block.text.count, ",،，、"))
+        linked = min(1.0, block.linked / len(block.text))
+        points = (1 - linked) * (len(block.text) / 100 + sum(map(block.text.count, ",،，、")))
         element = block.element
         share = 0 if element.tag in PARAGRAPH_TAGS else 1
         while element is not None:
