@@ -17,18 +17,18 @@ So every sequence is full.  Documents aren't moved between tasks.
 from __future__ import annotations
 
 import heapq
+import json
 import os
-import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 MAX_LENGTH, MIN_LENGTH = 1024, 128
 STEP_TOKENS = 64 * MAX_LENGTH
@@ -36,38 +36,31 @@ STEP_TOKENS = 64 * MAX_LENGTH
 BUFFER_TOKENS = 1 << 20
 #: A document ends with this token.
 END_ID = 0
-_CACHED_WORDS = 200_000
-_SPACE_AMID_SPACES = re.compile(r"\s (?:\s|$)")
+#: How a byte-level BPE tokenizer splits texts before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """A byte-level BPE tokenizer that remembers the tokens of words.
+@cache
+def load_tokenizer(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE tokenizer of a ``tokenizers`` file, read once in each process.
 
-    Such a tokenizer splits texts before every space that has a visible
-    character before or after it, so a text's tokens are those of its words.
-    Texts in which a space has white space on both sides, or with the string of
-    a special token, are encoded whole.
+    tiktoken gives the same ids several times faster, if a longer token's id is
+    its merge's rank; other files are refused.
     """
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
-
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text."""
-        if _SPACE_AMID_SPACES.search(text) or any(s in text for s in self.special):
-            return np.frombuffer(self._encode([text])[0], dtype="<u4")
-        first, *words = text.split(" ")
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        if new := list({w for w in words if w not in self.known}):
-            self.known.update(zip(new, self._encode([" " + w for w in new])))
-        return np.frombuffer(self._encode([first])[0] + b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in merges]
+    ids = [vocabulary[left + right] for left, right in pairs]
+    if content["pre_tokenizer"]["type"] != "ByteLevel" or ids != sorted(ids):
+        raise ValueError(f"{path} is no byte-level BPE file with ids in the order of merges")
+    # Bytes that are no visible characters are written as characters from 256 on.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte_of = {chr(b): b for b in visible}
+    byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in byte_of.values())}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tier(length: int) -> int:
@@ -123,7 +116,7 @@ _PIECES = (
 
 
 def _pack(tokenizer_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = WordTokenizer(tokenizer_path)
+    tokenizer = load_tokenizer(tokenizer_path)
     sequence = group = TaskContext.get().partitionId() << 33
     docs: dict[int, tuple[object, np.ndarray]] = {}
     pieces: list[Piece] = []
@@ -155,7 +148,7 @@ def _pack(tokenizer_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         kind = batch.schema.field(0).type
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = np.append(tokenizer.encode(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")
+            ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
             docs[seen] = doc_id, ids
             rest = len(ids) % MAX_LENGTH
             whole += [[(MAX_LENGTH, seen, s)] for s in range(0, len(ids) - rest, MAX_LENGTH)]
