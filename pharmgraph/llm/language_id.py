@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pharmgraph.llm.staging import stored
 from pharmgraph.llm.words import LOWER, text_blocks
 
 ORDER = 3
@@ -107,8 +108,9 @@ def train(labelled: DataFrame, lang_column: str = "lang", text_column: str = "te
         "lang is not null and text is not null"
     )
     shares = texts.groupBy("lang").agg((F.lit(TRAINING_CHARS) / F.sum(F.length("text"))).alias("share"))
+    shares = stored(shares, "language-shares")  # once its size is known, Spark broadcasts it if it is small
     counts = (
-        texts.join(F.broadcast(shares), "lang")  # a row for each language
+        texts.join(shares, "lang")
         .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
         .select("lang", "text")
         .mapInArrow(_count, "lang string, order int, gram long, n long")
