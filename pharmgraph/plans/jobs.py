@@ -22,6 +22,7 @@ from pharmgraph.operators import profiling as P
 from pharmgraph.operators import structures as S
 from pharmgraph.operators import targets as T
 from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, StoredGraph, build_graph, ensure_graph, read_graph
+from pharmgraph.plans.publish import publish_graph
 from pharmgraph.plans.workspace import work_path
 from pharmgraph.sources import csv_io
 from pharmgraph.sources import tables as I
@@ -439,6 +440,11 @@ def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_graph(spark, I.Inputs(spark, data_dir), work_path(spark, data_dir, "graph"))
 
 
+def graph_publish(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Publish the graph without rows that break a constraint; return what went where."""
+    return publish_graph(spark, _built_graph(spark, data_dir), work_path(spark, data_dir, "published"), strict)
+
+
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate keys of the built graph."""
     return V.audit_keys(_built_graph(spark, data_dir), GRAPH_SPECS)

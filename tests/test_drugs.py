@@ -8,6 +8,7 @@ import pytest
 
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import interactions as E
+from pharmgraph.plans import jobs
 from pharmgraph.sources import csv_io
 from pharmgraph.sources.drug_xml import malformed_drugs, parse_drugs, read_drug_export
 from pharmgraph.sources.tables import load_table
@@ -231,3 +232,10 @@ def test_first_of_a_repeated_element_counts(spark):
       <polypeptide id="P"><gene-name>G1</gene-name><gene-name>G2</gene-name></polypeptide></enzyme></enzymes></drug>"""
     row = X.drug_enzyme_actions(parse_drugs(spark.createDataFrame([(1, xml)], "drug_seq long, xml string"))).first()
     assert (row.drug_name, row.enzyme_name, row.organism, row.tax_id, row.gene_name) == ("First", "E1", "A", "1", "G1")
+
+
+def test_export_and_load_leave_each_other_alone(spark, sf0001):
+    exported = jobs.enzyme_action_csv_export(spark, sf0001)
+    loaded = jobs.enzyme_action_load(spark, sf0001)
+    assert exported.count() == loaded.count() > 0
+    assert as_multiset(exported.drop("tax_id").collect()) == as_multiset(loaded.collect())

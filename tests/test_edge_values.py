@@ -207,3 +207,54 @@ def test_edge_and_node_lists(spark, sf0001):
     nodes = Q.node_list(graph)
     assert nodes.filter("node_type = 'compound'").count() == graph["compound"].count()
     assert nodes.count() == nodes.distinct().count()
+
+
+def _nulls_last(values):
+    return tuple((v is None, v.encode() if isinstance(v, str) else v or 0) for v in values)
+
+
+def test_hierarchies(tables):
+    levels = [[getattr(a, f"level{i}") for i in range(1, 6)] for a in tables["atc_classification"]]
+    names = [[*(getattr(a, f"level{i}_description") for i in range(1, 5)), a.who_name] for a in tables["atc_classification"]]
+    nodes = defaultdict(list)
+    for codes, own in zip(levels, names):
+        for i, (code, name) in enumerate(zip(codes, own), 1):
+            nodes[code].append((i, name))
+    nodes.pop(None, None)
+    want = [(code, *min(found, key=_nulls_last)) for code, found in nodes.items()]
+    assert as_multiset(tables.job("atc_nodes")) == as_multiset(want)
+    want = {(c[i], c[i - 1]) for c in levels for i in range(1, 5) if c[i] is not None and c[i - 1] is not None}
+    assert as_multiset(tables.job("atc_edges")) == as_multiset(want)
+
+    want = {(c, code, "chembl") for m in tables["molecules"] for code in m.atc_classifications or () for c in tables.by_molregno[m.molregno]}
+    assert want and as_multiset(tables.job("compound_atc_edges")) == as_multiset(want)
+    organisms = {o.org_id for o in tables["species_info"]} - {None, "", "n.a."}
+    want = {(o, c) for p in tables["np_compounds"] for o in p.org_ids or () if o in organisms for c in tables.by_np[p.np_id]}
+    assert want and as_multiset(tables.job("organism_compound_edges")) == as_multiset(want)
+
+
+def test_targets_and_their_classes(tables):
+    classes = {c.protein_class_id: c for c in tables["protein_classification"]}
+    want = {(c.protein_class_id, c.parent_id) for c in classes.values() if c.parent_id is not None}
+    assert as_multiset(tables.job("protein_class_edges")) == as_multiset(want)
+    want, proteins = set(), set()
+    nodes = {t.tid: t for t in tables.targets}
+    for t in tables["targets"]:
+        components = [c for c in t.components or () if c is not None]
+        found = [classes[i] for c in components for i in c.protein_class_ids or () if i in classes]
+        want |= {(nodes[t.tid].target_key, c.protein_class_id, c.class_level, c.pref_name) for c in found}
+        own = [c for c in components if c.component_type == "PROTEIN"]
+        node = nodes[t.tid]
+        if len({c.component_id for c in own} - {None}) == 1 and node.is_protein:
+            proteins |= {(c.accession, node.target_key, t.chembl_id, t.pref_name, t.organism, t.tax_id) for c in own}
+    assert want and as_multiset(tables.job("target_protein_classes")) == as_multiset(want)
+    assert proteins and as_multiset(tables.job("uniprot_target_keys")) == as_multiset(proteins)
+
+
+def test_record_counts(tables):
+    records = defaultdict(set)
+    for r in tables["compound_records"]:
+        records[r.molregno].add(r.record_id)
+    want = sorted((-len(own), m) for m, own in records.items() if len(own) > 1)[:20]
+    assert [(-r.n_record, r.molregno) for r in tables.job("multi_record_molecules")] == want
+    assert tables.job("staging_row_count")[0].n_rows == len(tables["np_activities"])
