@@ -19,6 +19,7 @@ from pharmgraph.operators import interactions as E
 from pharmgraph.operators import interplay as Q
 from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import profiling as P
+from pharmgraph.operators import similarity as M
 from pharmgraph.operators import structures as S
 from pharmgraph.operators import targets as T
 from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, StoredGraph, build_graph, ensure_graph, read_graph
@@ -419,6 +420,19 @@ def protein_class_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_compounds(spark: SparkSession, data_dir: str, min_similarity: float = M.MIN_SIMILARITY) -> DataFrame:
+    """All pairs of compounds with similar structures."""
+    g = _g(spark, data_dir)
+    features = M.compound_features(g.compound, g.readable, g.np_products, g.inputs["molecules"])
+    return M.similar_pairs(features, min_similarity)
+
+
+def natural_product_target_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New targets of natural products, by the known targets of similar compounds."""
+    g = _g(spark, data_dir)
+    return M.target_predictions(similar_compounds(spark, data_dir), g.compound_target_pd, g.compound_natural_product)
+
+
 def graph_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph as a node list and a typed edge list, both written; returns the edges."""
     graph = _built_graph(spark, data_dir)
