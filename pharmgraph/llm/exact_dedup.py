@@ -5,9 +5,12 @@ that verifies a match, so texts whose short digests collide stay apart.
 Documents are dealt over many runs; within a run, copies are reduced to one
 entry.  Rounds then merge ``fan_in`` neighbouring runs into one, each time
 keeping the surviving identifier and the number of copies, until one run is
-left.  The way back goes over the first runs, so even a text that a third of
-all documents share is joined in as many pieces as there are runs.  Only
-digests and identifiers cross the network, never texts.
+left.  A run is spread over partitions by digest, so no task ever holds a whole
+one, and is stored, so no round is repeated when an executor is lost.
+
+The way back goes over the first runs, so even a text that a third of all
+documents share is joined in as many pieces as there are runs.  Only digests and
+identifiers cross the network, never texts.
 """
 
 from __future__ import annotations
@@ -20,6 +23,10 @@ from pharmgraph.llm.staging import lower_ascii, stored
 _TEXT = ["digest", "sha"]
 
 
+def _sorted_runs(entries: DataFrame) -> DataFrame:
+    return stored(entries.sortWithinPartitions("run", *_TEXT), "runs")
+
+
 def exact_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -49,11 +56,11 @@ def exact_duplicates(
         F.unhex(F.sha2("text", 256)).alias("sha"),
     )
     rows = stored(rows, "digests")
-    first = rows.groupBy("run", *_TEXT).agg(survivor("doc_id").alias("keep_id"), F.count("*").alias("n"))
+    first = _sorted_runs(rows.groupBy("run", *_TEXT).agg(survivor("doc_id").alias("keep_id"), F.count("*").alias("n")))
     merged, left = first, runs
     while left > 1:
         left = -(-left // fan_in)
-        merged = (
+        merged = _sorted_runs(
             merged.withColumn("run", F.expr(f"run div {fan_in}"))
             .groupBy("run", *_TEXT)
             .agg(survivor("keep_id").alias("keep_id"), F.sum("n").alias("n"))
