@@ -139,12 +139,19 @@ def molfile_graph(molfile: Column) -> Column:
     return F.when(molfile.isNotNull(), let(F.split(molfile, r"\r?\n"), with_lines))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores if they come in fewer pieces, as from one small file; else leave them in place."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "molregno") if rows.rdd.getNumPartitions() < cores else rows
+
+
 def parse_structures(molecules: DataFrame) -> DataFrame:
     """Per molecule: identifiers, ``readable`` flag, atom and bond arrays.
 
     Output: molregno, standard_inchi, standard_inchi_key, readable, atoms, bonds.
     Molecules without a structure or molfile are unreadable.  Molfiles, the
-    widest column, are parsed in the task that reads them.
+    widest column, are parsed in the task that reads them, unless a small
+    table would leave cores idle.
     """
     s = F.col("molecule_structures")
     rows = molecules.select(
@@ -162,7 +169,7 @@ def parse_structures(molecules: DataFrame) -> DataFrame:
     # on generator output above the generator, so a later "readable" filter
     # does not repeat the whole parse.
     parsed = F.array(F.coalesce(molfile_graph(F.col("molfile")), unreadable))
-    return rows.select("molregno", "standard_inchi", "standard_inchi_key", F.inline(parsed))
+    return _spread(rows).select("molregno", "standard_inchi", "standard_inchi_key", F.inline(parsed))
 
 
 _PART = "struct<part:string,atom_idx:int,element:string,charge:int,a:int,b:int,order:int>"
