@@ -38,6 +38,7 @@ def connected_components(edges: DataFrame, first: str, second: str) -> DataFrame
     """
     a, b = F.col(first), F.col(second)
     edges = edges.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    edges = stored(edges, "links")
     before = None
     while True:
         edges = stored(_small_star(_large_star(edges)), "stars")
