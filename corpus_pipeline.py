@@ -38,8 +38,8 @@ def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of each group that shares 80 percent or more of its five-word runs."""
+    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,33 +31,50 @@ from pharmgraph.llm.staging import key_filter, may_contain, stored
 from pharmgraph.llm.words import SPACED, mix, shingle_sets, text_blocks, words
 
 SHINGLE_WORDS = 5
-#: 24 bands of 6 minima find a pair of similarity 0.85 with a probability over 0.99998.
-BANDS, BAND_ROWS = 24, 6
-#: Signatures rule a pair out when they agree on this much less than the similarity asked for (five deviations).
-MARGIN = 0.15
+#: Probability with which a pair of just the similarity asked for may share no band.
+MISSED = 1.2e-5
+#: Bands that a signature has at least, and at most while bands can be made shorter; minima of the longest band.
+LEAST_BANDS, MOST_BANDS, BAND_ROWS = 24, 48, 6
+#: Signatures rule a pair out when they agree on so many standard deviations less than the similarity asked for.
+DEVIATIONS = 5
 #: Shingles of a block, each document counting for DOCUMENT_WEIGHT more.
 BLOCK_WEIGHT, DOCUMENT_WEIGHT = 1 << 20, 512
 
-_rng = np.random.default_rng(41)
-_FACTOR = (_rng.integers(0, 2**63, (BANDS * BAND_ROWS, 1), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
-_SHIFT = _rng.integers(0, 2**64, (BANDS * BAND_ROWS, 1), dtype=np.uint64)
 
+def band_shape(percent: int) -> tuple[int, int]:
+    """Number of bands, and of minima in each, that find a pair of this similarity but for ``MISSED``."""
+    for rows in range(BAND_ROWS, 0, -1):
+        differs = 1 - (percent / 100) ** rows
+        bands = max(LEAST_BANDS, math.ceil(math.log(MISSED) / math.log(differs)) if differs else 1)
+        if bands <= MOST_BANDS:
+            break
+    return bands, rows
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The upper halves of the minima of all hash functions over a set of shingles."""
-    least = np.full(len(_FACTOR), 2**64 - 1, dtype=np.uint64)
+
+@cache
+def _hash_functions(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of ``n`` universal hash functions."""
+    rng = np.random.default_rng(41)
+    factor = (rng.integers(0, 2**63, (n, 1), dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+    return factor, rng.integers(0, 2**64, (n, 1), dtype=np.uint64)
+
+
+def signature(shingles: np.ndarray, n: int) -> np.ndarray:
+    """The upper halves of the minima of ``n`` hash functions over a set of shingles."""
+    factor, shift = _hash_functions(n)
+    least = np.full(n, 2**64 - 1, dtype=np.uint64)
     for i in range(0, len(shingles), 512):
-        hashed = _FACTOR * shingles[i : i + 512]
-        hashed += _SHIFT
+        hashed = factor * shingles[i : i + 512]
+        hashed += shift
         np.minimum(least, hashed.min(axis=1), out=least)
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-def _band_keys(signatures: np.ndarray) -> np.ndarray:
+def _band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     """One 64-bit key for each band of each signature; keys of different bands differ."""
-    rows = signatures.reshape(len(signatures), BANDS, BAND_ROWS).astype(np.uint64)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), rows.shape[:2])
-    for k in range(BAND_ROWS):
+    rows = signatures.reshape(len(signatures), bands, -1).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), rows.shape[:2])
+    for k in range(rows.shape[2]):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
     return keys.astype(np.int64)
 
@@ -64,14 +82,15 @@ def _band_keys(signatures: np.ndarray) -> np.ndarray:
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each document its shingle set's size, 128-bit fingerprint and band keys."""
+    bands, rows = band_shape(percent)
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             sets = shingle_sets(words(block, SPACED), SHINGLE_WORDS)
             marks = np.array([[s.sum(), mix(s).sum()] for s in sets], dtype=np.uint64).view(np.int64)
-            keys = _band_keys(np.stack([signature(s) for s in sets]))
-            bounds = np.arange(0, keys.size + 1, BANDS, dtype=np.int32)
+            keys = _band_keys(np.stack([signature(s, bands * rows) for s in sets]), bands)
+            bounds = np.arange(0, keys.size + 1, bands, dtype=np.int32)
             yield pa.record_batch(
                 [
                     batch.column(0)[block.first : block.first + len(sets)],
@@ -107,9 +126,10 @@ def _links(percent: int, group: pa.Table) -> pa.Table:
     group = group.sort_by("doc_id").combine_chunks()
     ids, side = group["doc_id"].to_numpy(), group["block"].to_numpy()
     sets = [s for c in group["text"].chunks for b in text_blocks(c) for s in shingle_sets(words(b, SPACED), SHINGLE_WORDS)]
-    signatures = np.stack([signature(s) for s in sets])
+    n, share = math.prod(band_shape(percent)), percent / 100
+    signatures = np.stack([signature(s, n) for s in sets])
     across = side.min() != side.max()
-    agree = (percent / 100 - MARGIN) * signatures.shape[1]
+    agree = n * share - DEVIATIONS * math.sqrt(n * share * (1 - share))
     root = np.arange(len(ids))
     links = []
     for i in range(len(ids) - 1):
@@ -140,7 +160,7 @@ def near_duplicates(
     if the group has no identifier at all.  Other columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sketches = stored(texts.mapInArrow(_sketches, _SKETCH), "sketches")
+    sketches = stored(texts.mapInArrow(partial(_sketches, percent), _SKETCH), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = stored(
         sketches.where("n_shingles > 0")

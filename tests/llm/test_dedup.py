@@ -10,7 +10,7 @@ import pytest
 
 from pharmgraph.llm.components import connected_components
 from pharmgraph.llm.exact_dedup import exact_duplicates
-from pharmgraph.llm.near_dedup import near_duplicates
+from pharmgraph.llm.near_dedup import band_shape, near_duplicates
 from tests.llm.texts import SCHEMA, lower, odd_documents
 
 
@@ -64,6 +64,12 @@ def test_near_copies_match_all_pairs(spark):
     assert sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect())) == want
 
 
+@pytest.mark.parametrize("percent", [30, 50, 80, 85, 95])
+def test_bands_find_pairs_of_the_similarity_asked_for(percent):
+    bands, rows = band_shape(percent)
+    assert (1 - (percent / 100) ** rows) ** bands < 2e-5
+
+
 def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("pharmgraph.llm.near_dedup.BLOCK_WEIGHT", 2000)
     test_near_copies_match_all_pairs(spark)

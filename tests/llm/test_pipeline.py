@@ -30,3 +30,11 @@ def test_each_stage_drops_what_it_should(spark, tmp_path):
     assert left == [every, every - {0}, every - {0, 13}, every - {0, 13, 14}]
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == left[-1]
+
+
+def test_copies_from_four_fifths_on_are_near(spark):
+    words = prose(random.Random(8), 104).split(" ")  # 100 runs of five words
+    changed = [*words]
+    changed[20] = changed[60] = "changed"  # 90 runs are left of 110: 0.82
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, docs, "").collect()] == [1]
