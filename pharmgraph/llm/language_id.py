@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmgraph.llm.staging import stored
@@ -26,6 +26,8 @@ from pharmgraph.llm.words import LOWER, text_blocks
 ORDER = 3
 #: About as many characters of whole texts are learned for each language.
 TRAINING_CHARS = 3_000_000
+#: Steps in which texts are drawn while their number doubles; whole steps are taken.
+STEPS = 16
 UNDETERMINED = "und"
 #: Bits that a byte takes when nothing is known of a text.
 UNIFORM_BITS = 8.0
@@ -100,19 +102,31 @@ def _code_lengths(level: int, grams: np.ndarray, levels: list[Level], width: int
 def train(labelled: DataFrame, lang_column: str = "lang", text_column: str = "text") -> LanguageModel:
     """Learn a model from texts with a language; rows without either are left out.
 
-    Each language gives whole texts, picked by a hash of the text, of about
-    ``TRAINING_CHARS`` characters together, so the model's size doesn't grow
-    with the table.  No usable row gives a model without languages.
+    Each language gives distinct whole texts in the order of a hash until they
+    have about ``TRAINING_CHARS`` characters together, so the model's size
+    doesn't grow with the table, copies weigh nothing and every language has at
+    least one text.  No usable row gives a model without languages.
     """
     texts = labelled.select(F.col(lang_column).alias("lang"), F.col(text_column).alias("text")).where(
         "lang is not null and text is not null"
     )
-    shares = texts.groupBy("lang").agg((F.lit(TRAINING_CHARS) / F.sum(F.length("text"))).alias("share"))
-    shares = stored(shares, "language-shares")  # once its size is known, Spark broadcasts it if it is small
+    texts = texts.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(1 << 62)))
+    step = F.floor(F.log2(F.col("place") + 1) * STEPS)
+    distinct = texts.groupBy("lang", "place").agg(F.max(F.length("text")).alias("chars"))
+    steps = distinct.groupBy("lang", step.alias("step")).agg(F.sum("chars").alias("chars"))
+    before = Window.partitionBy("lang").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)  # at most 62 * STEPS rows
+    last = (
+        steps.withColumn("before", F.coalesce(F.sum("chars").over(before), F.lit(0)))
+        .where(F.col("before") < TRAINING_CHARS)
+        .groupBy("lang")
+        .agg(F.max("step").alias("last"))
+    )
+    last = stored(last, "language-steps")  # once its size is known, Spark broadcasts it if it is small
     counts = (
-        texts.join(shares, "lang")
-        .where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+        texts.join(last, "lang")
+        .where(step <= F.col("last"))
         .select("lang", "text")
+        .distinct()
         .mapInArrow(_count, "lang string, order int, gram long, n long")
         .groupBy("lang", "order", "gram")
         .agg(F.sum("n").alias("n"))

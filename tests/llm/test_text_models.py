@@ -48,6 +48,16 @@ def test_code_lengths_are_exact(spark):
     assert np.allclose(got, want, atol=1e-3)
 
 
+def test_every_language_is_learned_from_its_distinct_texts(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_CHARS", 10)
+    texts = {"aa": ["the river " * 9] * 500, "bb": ["été là " * 50], "cc": [f"stone {i}" for i in range(300)]}
+    rows = [(lang, t) for lang, own in texts.items() for t in own]
+    model = language_id.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == ["aa", "bb", "cc"]
+    once = language_id.train(spark.createDataFrame(set(rows), "lang string, text string"))
+    assert all(np.array_equal(a.bits, b.bits) for a, b in zip(model.levels, once.levels, strict=True))
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     rows = language_id.document_languages(spark, sf001).where("held_out")
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
