@@ -13,6 +13,7 @@ columns) and ``benchmark.parquet`` (``item_id``, ``text``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pharmgraph.llm.decontaminate import contamination
 from pharmgraph.llm.exact_dedup import exact_duplicates
@@ -22,9 +23,18 @@ from pharmgraph.llm.packing import default_tokenizer, pack
 from pharmgraph.llm.staging import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` isn't among the dropped ones; those without one stay."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents stored with a number for every row, and the name of its column.
+
+    ``doc_id`` may be null or repeated, so it can't say which row to drop.
+    """
+    row = f"{max(docs.columns, key=len)}_row"  # a longer name can't clash
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
+def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
+    """Documents whose row isn't among the dropped ones, without the rows' numbers."""
+    return docs.join(stored(dropped.select(row), "dropped"), row, "left_anti").drop(row)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,19 +43,29 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one of the documents with the same text."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep one of the documents with the same text: the largest ``doc_id``, null being the smallest."""
+    docs, row = _numbered(docs)
+    keyed = docs.select(F.struct("doc_id", row).alias("key"), "text")
+    copies = exact_duplicates(keyed, id_column="key").where("not kept")
+    return _without(docs, row, copies.select(f"doc_id.{row}"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 percent or more of its five-word runs."""
-    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
+    """Keep one document of each group that shares 80 percent or more of its five-word runs: the smallest ``doc_id``."""
+    docs, row = _numbered(docs)
+    groups = near_duplicates(docs, id_column=row, percent=80).select(F.col("doc_id").alias(row), "component_id")
+    groups = stored(groups.join(docs.select(row, "doc_id"), row), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select(f"first.{row}")
+    return _without(docs, row, groups.join(kept, row, "left_anti"))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a passage of the benchmark."""
+    docs, row = _numbered(docs)
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, contamination(docs, items).where("contaminated"))
+    leaks = contamination(docs, items, id_column=row).where("contaminated")
+    return _without(docs, row, leaks.select(F.col("doc_id").alias(row)))
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
