@@ -11,14 +11,13 @@ labelled ones is high.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmgraph.llm.staging import lower_ascii, stored
 
-#: Path segments with nodes of their own; what follows them is not told apart.
-DEPTH = 3
 #: Standard errors by which a branch must differ from its siblings.
 DISTINCT = 3.0
 #: Pages at the overall share that are added to each template's labelled pages.
@@ -57,12 +56,19 @@ def matched_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def _templated(pages: DataFrame) -> DataFrame:
-    """Add ``template`` to rows of ``host, path, bad``."""
-    segments = F.slice(F.array_remove(F.split("path", "/"), ""), 1, DEPTH)
+    """Add ``template`` to rows of ``host, path, bad``.
+
+    Levels end with the longest labelled path; a page leaves them with its own last segment.
+    """
+    segments = F.array_remove(F.split("path", "/"), "")
     pages = stored(pages.withColumns({"segments": segments, "template": F.lit("")}), "paths")
-    for depth in range(DEPTH):
-        pages = pages.withColumn("segment", F.get("segments", F.lit(depth)))
-        branches = pages.where("segment is not null and bad is not null").groupBy("host", "template", "segment").agg(
+    levels = pages.where("bad is not null").agg(F.max(F.size("segments"))).first()[0] or 0
+    ended = []
+    for depth in range(levels):
+        goes_on = F.size("segments") > depth
+        ended.append(pages.where(~goes_on))
+        pages = pages.where(goes_on).withColumn("segment", F.get("segments", F.lit(depth)))
+        branches = pages.where("bad is not null").groupBy("host", "template", "segment").agg(
             F.count("*").alias("n"), F.sum("bad").alias("n_bad")
         )
         siblings = branches.groupBy("host", "template").agg(F.sum("n").alias("all"), F.sum("n_bad").alias("all_bad"))
@@ -71,13 +77,10 @@ def _templated(pages: DataFrame) -> DataFrame:
         own = branches.join(siblings, ["host", "template"]).where(apart)
         own = stored(own.select("host", "template", "segment", F.col("segment").alias("own")), "branches")
         pages = pages.join(own, ["host", "template", "segment"], "left").withColumn(
-            "template",
-            F.when(F.col("segment").isNull(), F.col("template")).otherwise(
-                F.concat("template", F.lit("/"), F.coalesce("own", F.lit("*")))
-            ),
+            "template", F.concat("template", F.lit("/"), F.coalesce("own", F.lit("*")))
         )
         pages = stored(pages.drop("own", "segment"), "templates")
-    return pages
+    return reduce(DataFrame.unionByName, ended, pages)
 
 
 def judge_urls(

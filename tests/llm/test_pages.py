@@ -78,6 +78,15 @@ def test_urls_follow_rules_then_templates(spark):
     assert {r.verdict for r in unlabelled.collect()} == {"allow"}
 
 
+def test_urls_that_differ_far_down_are_told_apart(spark):
+    urls = [f"http://shop.net/a/b/c/d/{part}/{i}" for part in ("spam", "news") for i in range(40)]
+    urls += ["http://shop.net/a", "http://shop.net/a/b/c/d/spam/x/y/z"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int("/spam/" in u)) for i, u in enumerate(urls[:80]) if i % 2], "page_id long, bad int")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, labels).collect()}
+    assert got == {i: "block" if "/spam/" in u else "allow" for i, u in enumerate(urls)}
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nabcde\r\n\r\n"  # a record inside a payload
     kinds = [None, "", "x" * 99, "y" * 300, inner, "WARC/1.1\r\n", f"a {inner * 3} b", "WARC/1.1\r\n" * 50, "é\r\n\r\n" * 70]
