@@ -1,7 +1,7 @@
 """Main text of web pages by scoring the page's element tree.
 
-Elements that are never part of an article, by name or by the words in their
-class, id and role, are left out.  Of the rest, every block of text passes points
+Elements that are never part of an article are left out, and so are those whose
+class, id or role names a menu or the like, unless they hold most of the page.  Of the rest, every block of text passes points
 for its length and commas to the elements around it, less with each step up.  An
 element's points are discounted by the share of its text that lies in links.
 The best element is the article, or the semantic container around it; siblings
@@ -11,6 +11,7 @@ are kept unless most of their text is links.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -21,13 +22,18 @@ from pyspark.sql import functions as F
 
 #: Elements that hold no article text.
 OUTSIDE_TAGS = frozenset("aside audio button canvas dialog footer form head iframe menu nav object select svg video".split())
-#: Words of a class, id or role that mark menus, page headers and footers, sidebars, notices, adverts and comments.
+#: Words of which classes, ids and roles consist that mark menus, page headers and footers, sidebars, notices, adverts and comments.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation "
     "newsletter notice notices paywall popup promo promoted recommended related reply replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Words that such a name may have besides; any other word gives it another meaning, as in ``no-sidebar``.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box container inner item left list main page primary right secondary section site slot "
+    "top unit wrap wrapper".split()
+)
 #: The same for page headers, which may also stand inside an article and then hold its title.
 HEADER_WORDS = frozenset("header site-header".split())
 #: Elements and words that mark a container of article text.
@@ -70,6 +76,8 @@ class Element:
     parent: Element | None
     outside: bool = False
     article: bool = False
+    #: The nearest element, from this one up, whose class, id or role marks a menu or the like.
+    marked: Element | None = None
     points: float = 0.0
     chars: int = 0
     linked: int = 0
@@ -89,23 +97,59 @@ class TextBlock:
     """Text between two block boundaries."""
 
     element: Element
-    parts: list[str] = field(default_factory=list)
+    #: Pieces of text, each with its innermost element and whether it lies in a link.
+    parts: list[tuple[Element, str, bool]] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
 def _opened(tag: str, attributes: str, parent: Element) -> Element:
     """A new element, marked by what its name and attributes say."""
-    words = set()
+    names = []
     if attributes:
         for mark in _MARKS.findall(attributes):
-            words.update(re.split(r"[^a-z]+", "".join(mark).lower()))
-    article = parent.article or tag in ARTICLE_TAGS or bool(words & ARTICLE_WORDS)
+            names += [set(re.split(r"[^a-z]+", name)) - {""} for name in "".join(mark).lower().split()]
+    article = parent.article or tag in ARTICLE_TAGS or any(name & ARTICLE_WORDS for name in names)
     outside = parent.outside or tag in OUTSIDE_TAGS or bool(attributes and _HIDDEN.search(attributes))
-    if tag not in ("html", "body"):
-        outside = outside or bool(words & OUTSIDE_WORDS)
-        outside = outside or (not parent.article and (tag == "header" or bool(words & HEADER_WORDS)))
-    return Element(tag, parent, outside, article)
+    outside = outside or (tag == "header" and not parent.article)
+    element = Element(tag, parent, outside, article, parent.marked)
+    if tag not in ("html", "body") and tag not in ARTICLE_TAGS:
+        marks = OUTSIDE_WORDS if parent.article else OUTSIDE_WORDS | HEADER_WORDS
+        if any(name & marks and name <= marks | PLACE_WORDS for name in names):
+            element.marked = element
+    return element
+
+
+def _released(blocks: list[TextBlock]) -> set[int]:
+    """Marked elements that stay: those with most of the page's points, if they aren't beside an article."""
+    held: defaultdict[int, float] = defaultdict(float)
+    marked: dict[int, Element] = {}
+    total, article = 0.0, False
+    for block in blocks:
+        for element, raw, linked in block.parts:
+            text = "" if linked else " ".join(raw.split())
+            if not text:
+                continue
+            points = _points(text)
+            total += points
+            article = article or (element.article and element.marked is None)
+            mark = element.marked
+            while mark is not None:
+                held[id(mark)] += points
+                marked[id(mark)] = mark
+                mark = mark.parent.marked
+    return {m for m, points in held.items() if 2 * points > total and (marked[m].parent.article or not article)}
+
+
+def _stays(element: Element, released: set[int]) -> bool:
+    mark = element.marked
+    while mark is not None and id(mark) in released:
+        mark = mark.parent.marked
+    return mark is None
+
+
+def _points(text: str) -> float:
+    return len(text) / 100 + sum(map(text.count, ",،，、"))
 
 
 def text_blocks_of(html: str) -> list[TextBlock]:
@@ -115,8 +159,7 @@ def text_blocks_of(html: str) -> list[TextBlock]:
 
     def text(raw: str) -> None:
         if raw and not stack[-1].outside:
-            blocks[-1].parts.append(raw)
-            blocks[-1].linked += len(raw) if links else 0
+            blocks[-1].parts.append((stack[-1], raw, links > 0))
 
     def boundary() -> None:
         element = next(e for e in reversed(stack) if e.tag in BLOCK_TAGS or e is root)
@@ -155,8 +198,11 @@ def text_blocks_of(html: str) -> list[TextBlock]:
         if block:
             boundary()
     text(html[done:])
+    released = _released(blocks)
     for b in blocks:
-        b.text = " ".join(unescape("".join(b.parts)).split())
+        parts = [(raw, linked) for element, raw, linked in b.parts if _stays(element, released)]
+        b.linked = sum(len(raw) for raw, linked in parts if linked)
+        b.text = " ".join(unescape("".join(raw for raw, _ in parts)).split())
     return [b for b in blocks if b.text]
 
 
@@ -166,7 +212,7 @@ def main_text(html: str | None) -> str:
     holders: dict[int, Element] = {}
     for block in blocks:
         linked = min(1.0, block.linked / len(block.text))
-        points = (1 - linked) * (len(block.text) / 100 + sum(map(block.text.count, ",،，、")))
+        points = (1 - linked) * _points(block.text)
         element = block.element
         share = 0 if element.tag in PARAGRAPH_TAGS else 1
         while element is not None:

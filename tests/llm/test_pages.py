@@ -38,6 +38,24 @@ def test_page_without_semantic_elements():
     )
 
 
+@pytest.mark.parametrize(
+    "opening",
+    [
+        "<article class='post no-sidebar'>", "<main class='has-sidebar'>", "<article class='comment-status-open'>",
+        "<article class='comments'>", "<div class='layout-no-sidebar'>", "<div class='sidebar-right'>", "<span id=widget>",
+    ],
+)
+def test_names_do_not_drop_the_article(opening):
+    menu = "<div class='main-nav'><p>Home, news, sport</p></div><div class='ad-slot'>Buy, now</div>"
+    page = f"<body>{menu}{opening}<p>Some text, more of it, and more, with a lot to read, day by day.</p>{menu}</body>"
+    assert main_text(page) == "Some text, more of it, and more, with a lot to read, day by day."
+
+
+def test_long_comments_do_not_replace_the_article():
+    comments = "<div><div class=comments><p>" + "I say, you say, they say. " * 20 + "</p></div></div>"
+    assert main_text(f"<body><main><article><p>A short text.</p></article></main>{comments}</body>") == "A short text."
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<nav><a>x</a></nav>", "<p></p>", "<div", "<p title='", "</p></div>"])
 def test_nothing_to_extract(html):
     assert main_text(html) == ""
