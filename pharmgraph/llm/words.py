@@ -104,10 +104,31 @@ def words(block: Block, inside: np.ndarray) -> Words:
     member[1:-1] = inside[LOWER[data]]
     starts = np.flatnonzero(member[1:-1] & (edge[:-1] | ~member[:-2]))
     ends = np.flatnonzero(member[1:-1] & (edge[1:] | ~member[2:])) + 1
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * _UP(n), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _DOWN(n + 1)[starts])
-    return Words(hashes, starts, ends, np.searchsorted(starts, bounds))
+    return Words(_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, bounds))
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, taking the bytes in pieces so that a long text needs little more than itself."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = int(starts[first])
+        last = int(np.searchsorted(ends, begin + BLOCK_BYTES, "right"))
+        if last > first:
+            piece = data[begin : ends[last - 1]]
+            sums = np.zeros(len(piece) + 1, dtype=np.uint64)
+            np.cumsum(_BYTE_VALUE[piece] * _UP(len(piece)), out=sums[1:])
+            own = sums[ends[first:last] - begin] - sums[starts[first:last] - begin]
+            hashes[first:last] = own * _DOWN(len(piece) + 1)[starts[first:last] - begin]
+        else:  # a single word longer than a piece
+            last = first + 1
+            total = 0
+            for at in range(begin, int(ends[first]), BLOCK_BYTES):
+                piece = data[at : min(at + BLOCK_BYTES, int(ends[first]))]
+                total += int((_BYTE_VALUE[piece] * _UP(len(piece))).sum()) * pow(_BASE, at - begin, 2**64)
+            hashes[first] = total % 2**64
+        first = last
+    return mix(hashes)
 
 
 def sequences(hashes: np.ndarray, size: int) -> np.ndarray:
