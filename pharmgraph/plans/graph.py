@@ -519,19 +519,25 @@ class StoredGraph(Mapping):
     """The graph tables stored below one folder, each opened on first use.
 
     Opening a Parquet table reads its footer, so a job that needs four of
-    the 28 tables opens only those four.
+    the 28 tables opens only those four.  ``paths`` says where tables are that
+    aren't in the folder itself.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, paths: Mapping[str, str] | None = None):
         self.spark = spark
         self.out_dir = out_dir
+        self._paths = paths or {}
         self._open: dict[str, DataFrame] = {}
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return self._paths.get(name, f"{self.out_dir}/{name}")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in GRAPH_TABLES:
             raise KeyError(name)
         if name not in self._open:
-            self._open[name] = self.spark.read.parquet(f"{self.out_dir}/{name}")
+            self._open[name] = self.spark.read.parquet(self.path(name))
         return self._open[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -8,6 +8,8 @@ CSV exchange folders, the graph) write below the session's shared folder
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ from pharmgraph.operators import structures as S
 from pharmgraph.operators import targets as T
 from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, StoredGraph, build_graph, ensure_graph, read_graph
 from pharmgraph.plans.publish import publish_graph
+from pharmgraph.plans.update import update_graph
 from pharmgraph.plans.workspace import work_path
 from pharmgraph.sources import csv_io
 from pharmgraph.sources import tables as I
+from pharmgraph.sources.changes import load_changes
 from pharmgraph.sources.drug_xml import malformed_drugs, parse_drugs
 
 
@@ -454,6 +458,12 @@ def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_graph(spark, I.Inputs(spark, data_dir), work_path(spark, data_dir, "graph"))
 
 
+def graph_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the graph, then bring it up to date from the delivered changes; return what changed in each table."""
+    out_dir = work_path(spark, data_dir, "updated", uuid.uuid4().hex)
+    return update_graph(spark, _built_graph(spark, data_dir), I.Inputs(spark, data_dir), load_changes(spark, data_dir), out_dir)
+
+
 def graph_publish(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Publish the graph without rows that break a constraint; return what went where."""
     return publish_graph(spark, _built_graph(spark, data_dir), work_path(spark, data_dir, "published"), strict)
