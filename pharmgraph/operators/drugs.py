@@ -42,9 +42,9 @@ def _identifiers(drug: F.Column) -> list[F.Column]:
     ]
 
 
-def drug_identifiers(drugs: DataFrame) -> DataFrame:
-    """(drugbank_id, drug_name, chembl_id) of every top-level drug row."""
-    return drugs.select(*_identifiers(F.col("drug")))
+def drug_identifiers(drugs: DataFrame, *columns: str) -> DataFrame:
+    """(drugbank_id, drug_name, chembl_id) of every top-level drug row, after the given columns of the row."""
+    return drugs.select(*columns, *_identifiers(F.col("drug")))
 
 
 def drug_enzymes(drugs: DataFrame) -> DataFrame:

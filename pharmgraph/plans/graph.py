@@ -499,7 +499,7 @@ def build_graph(spark: SparkSession, inputs: Inputs, out_dir: str, strict: bool
     if strict:
         graph_integrity_audit(read_graph(spark, out_dir), GRAPH_SPECS, strict=True)
     record_build_state(spark, out_dir, "complete", inputs.data_dir, state)
-    return graph_row_counts(spark, out_dir)
+    return graph_row_counts(read_graph(spark, out_dir))
 
 
 def ensure_graph(spark: SparkSession, inputs: Inputs, out_dir: str) -> None:
@@ -552,11 +552,11 @@ def read_graph(spark: SparkSession, out_dir: str) -> StoredGraph:
     return StoredGraph(spark, out_dir)
 
 
-def graph_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+def graph_row_counts(graph: StoredGraph) -> DataFrame:
     """(table_name, n_rows) of every stored graph table."""
     parts = [
         df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-        for name, df in read_graph(spark, out_dir).items()
+        for name, df in graph.items()
     ]
     out = parts[0]
     for p in parts[1:]:

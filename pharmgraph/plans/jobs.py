@@ -19,9 +19,11 @@ from pharmgraph.operators import drugs as X
 from pharmgraph.operators import hierarchies as H
 from pharmgraph.operators import interactions as E
 from pharmgraph.operators import interplay as Q
+from pharmgraph.operators import name_matching
 from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import profiling as P
 from pharmgraph.operators import similarity as M
+from pharmgraph.operators import structure_search
 from pharmgraph.operators import structures as S
 from pharmgraph.operators import targets as T
 from pharmgraph.plans.graph import GRAPH_SPECS, GraphFrames, StoredGraph, build_graph, ensure_graph, read_graph
@@ -109,6 +111,12 @@ def structures_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_structures_csv(spark, path)
 
 
+def structure_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All molecules that contain each structure of the pattern catalogue."""
+    patterns = spark.read.parquet(f"{data_dir}/structure_patterns.parquet")
+    return structure_search.pattern_matches(patterns, I.load_table(spark, data_dir, "molecules"))
+
+
 # --- compounds ----------------------------------------------------------------
 
 def compound_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +245,12 @@ def drug_chembl_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.drug_chembl_id_conflicts(_drugs(spark, data_dir))
 
 
+def drug_name_matches(spark: SparkSession, data_dir: str, max_distance: int = name_matching.MAX_DISTANCE) -> DataFrame:
+    """Molecules with a name like that of a drug without a usable ChEMBL id."""
+    drugs = X.drug_identifiers(_drugs(spark, data_dir), "drug_seq")
+    return name_matching.drug_name_matches(drugs, I.load_table(spark, data_dir, "molecules"), max_distance)
+
+
 def drug_enzymes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per enzyme with a polypeptide."""
     return X.drug_enzymes(_drugs(spark, data_dir))

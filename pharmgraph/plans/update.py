@@ -26,7 +26,7 @@ from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import structures as S
 from pharmgraph.operators.compounds import CHEMBL, NP, compound_key
 from pharmgraph.operators.drugs import drug_identifiers
-from pharmgraph.plans.graph import CONCURRENT_WRITES, GRAPH_TABLES, GraphFrames, StoredGraph
+from pharmgraph.plans.graph import CONCURRENT_WRITES, GRAPH_TABLES, GraphFrames, StoredGraph, graph_row_counts
 from pharmgraph.sources.changes import ChangedInputs, changed_rows, delivered_rows
 from pharmgraph.sources.drug_xml import parse_drugs
 from pharmgraph.sources.tables import Inputs
@@ -155,7 +155,7 @@ def update_graph(
         if not set(made_from(name)[1]) & set(changed):
             setattr(g, name, graph[name])
 
-    def settle(name: str, compounds: DataFrame | None) -> tuple[str, int, int, int]:
+    def settle(name: str, compounds: DataFrame | None) -> tuple[str, int, int]:
         """Derive a table or the rows of some compounds, and write it if anything differs."""
         old = graph[name]
         if compounds is None:
@@ -171,7 +171,7 @@ def update_graph(
                 rest = old.join(compounds, "compound_key", "left_anti").select(*old.columns)
                 store(rest.unionByName(new), name)
             paths[name] = f"{out_dir}/{name}" if compounds is not None else f"{out_dir}/derived/{name}"
-        return name, old.count(), added, removed
+        return name, added, removed
 
     counts = []
     for name in _FIRST:
@@ -188,11 +188,11 @@ def update_graph(
         done = [pool.submit(settle, n, None if set(made_from(n)[1]) & set(changed) else touched) for n in rest]
         counts += [d.result() for d in done]
 
-    settled = {name for name, *_ in counts}
-    counts += [(name, graph[name].count(), 0, 0) for name in GRAPH_TABLES if name not in settled]
+    differences = {name: (added, removed) for name, added, removed in counts}
+    rows = [(r.table_name, r.n_rows, *differences.get(r.table_name, (0, 0))) for r in graph_row_counts(graph).collect()]
     spark.createDataFrame([(json.dumps(paths),)], "paths string").coalesce(1).write.text(f"{out_dir}/{_TABLES}")
     return spark.createDataFrame(
-        [(name, n, n + added - removed, added, removed) for name, n, added, removed in counts],
+        [(name, n, n + added - removed, added, removed) for name, n, added, removed in rows],
         "table_name string, n_before long, n_after long, n_added long, n_removed long",
     )
 
