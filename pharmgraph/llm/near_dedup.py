@@ -3,7 +3,7 @@
 1. Each text becomes its set of word shingles.  Texts with the same set are
    one class, represented by its smallest identifier.
 2. A set's signature holds the minimum of many universal hash functions.
-   Classes that agree on a whole band of it become candidates.  A band's
+   Texts that agree on a whole band of it become candidates.  A band's
    bucket links its members to its smallest one only, so a bucket of any
    size costs one row a member; connected components of these links are the
    clusters outside which no similar pair lies.
@@ -103,6 +103,17 @@ def _sketches(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             )
 
 
+def _in_buckets(bits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each document and band whose bucket may have other documents."""
+    bits = bits.value
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        keys = batch.column(1).flatten().to_numpy()
+        chosen = may_contain(bits, keys)
+        owner = np.repeat(np.arange(len(ids)), len(keys) // max(1, len(ids)))[chosen]
+        yield pa.record_batch([batch.column(0).take(pa.array(owner)), pa.array(keys[chosen])], names=["doc_id", "band"])
+
+
 def _texts_of(bits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop documents that are in no cluster before their texts are moved."""
     bits = bits.value
@@ -159,20 +170,28 @@ def near_duplicates(
     result; a row without one gets the group's ``component_id`` and is kept only
     if the group has no identifier at all.  Other columns are ignored.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     sketches = stored(texts.mapInArrow(partial(_sketches, percent), _SKETCH), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
-    classes = stored(
-        sketches.where("n_shingles > 0")
-        .groupBy(*same_set)
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")),
-        "classes",
+    some = sketches.where("n_shingles > 0")
+    classes = stored(some.groupBy(*same_set).agg(F.min("doc_id").alias("first_id")), "classes")
+
+    # A bucket's smallest document is the first of its class.  Only buckets with several documents are joined.
+    bands = some.where("doc_id is not null").select("doc_id", F.explode("bands").alias("band"))
+    centres = bands.groupBy("band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
+    centres = stored(centres.where("centre < last").drop("last"), "centres")
+    shared = spark.sparkContext.broadcast(key_filter(centres, "band"))
+    candidates = (
+        some.select("doc_id", "bands")
+        .mapInArrow(partial(_in_buckets, shared), "doc_id long, band long")
+        .join(centres, "band")
+        .where("doc_id > centre")
+        .select("doc_id", "centre")
+        .distinct()
+        .join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     )
-
-    buckets = classes.where("first_id is not null").select("first_id", F.explode("bands").alias("band"))
-    centres = buckets.groupBy("band").agg(F.min("first_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    candidates = buckets.join(centres, "band").select("first_id", "centre")
-    clusters = connected_components(candidates, "first_id", "centre")
+    clusters = connected_components(candidates, "doc_id", "centre")
 
     members = clusters.union(clusters.select("component", "component").distinct()).toDF("first_id", "cluster")
     members = stored(members.join(classes.select("first_id", "n_shingles"), "first_id"), "members")
@@ -184,7 +203,7 @@ def near_duplicates(
         .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("blocks")))
         .select(F.col("first_id").alias("doc_id"), "cluster", "block", F.expr("explode(sequence(0, blocks - 1))").alias("other"))
     )
-    bits = docs.sparkSession.sparkContext.broadcast(key_filter(members, "first_id"))
+    bits = spark.sparkContext.broadcast(key_filter(members, "first_id"))
     clustered = texts.mapInArrow(partial(_texts_of, bits), texts.schema)
 
     def linked(group: pa.Table) -> pa.Table:
