@@ -12,6 +12,7 @@ columns) and ``benchmark.parquet`` (``item_id``, ``text``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +23,30 @@ from pharmgraph.llm.near_dedup import near_duplicates
 from pharmgraph.llm.packing import default_tokenizer, pack
 from pharmgraph.llm.staging import stored
 
+#: Rows of a file that can be told apart, as a power of two.
+ROW_BITS = 36
+
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents stored with a number for every row, and the name of its column.
+    """The documents with a number for every row, and the name of its column.
 
-    ``doc_id`` may be null or repeated, so it can't say which row to drop.
+    ``doc_id`` may be null or repeated, so it can't say which row to drop.  The number
+    is made of the row's file and its place there, so it is the same in every pass and
+    no copy of the texts is needed; documents that come from no file are stored first.
     """
+    try:
+        place = docs.metadataColumn("_metadata")
+        docs.select(place["row_index"])
+    except AnalysisException:
+        docs = stored(docs, "documents")
+        place = docs.metadataColumn("_metadata")
     row = f"{max(docs.columns, key=len)}_row"  # a longer name can't clash
-    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+    file, number = f"{row}_file", f"{row}_file_number"
+    files = docs.select(place["file_path"].alias(file)).distinct().coalesce(1)
+    files = stored(files.withColumn(number, F.monotonically_increasing_id()), "files")
+    placed = docs.select("*", place["file_path"].alias(file), place["row_index"].alias(row))
+    placed = placed.join(F.broadcast(files), file)  # no larger than the list of files that the driver has anyway
+    return placed.select(*docs.columns, (F.shiftleft(number, ROW_BITS) + F.col(row)).alias(row)), row
 
 
 def _without(docs: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
