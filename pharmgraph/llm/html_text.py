@@ -21,21 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements that hold no article text.
-OUTSIDE_TAGS = frozenset("aside audio button canvas dialog footer form head iframe menu nav object select svg video".split())
-#: Words of which classes, ids and roles consist that mark menus, page headers and footers, sidebars, notices, adverts and comments.
+OUTSIDE_TAGS = frozenset("aside audio button canvas dialog footer head iframe math menu nav object select svg video".split())
+#: Words that end a class, id or role which marks menus, page headers and footers, sidebars, notices, adverts and comments.
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disclaimer disqus footer gdpr masthead menu modal nav navbar navigation "
+    "consent contentinfo cookie cookies disclaimer disqus footer gdpr links masthead menu modal nav navbar navigation "
     "newsletter notice notices paywall popup promo promoted recommended related reply replies search share sharing "
     "sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
-#: Words that such a name may have besides; any other word gives it another meaning, as in ``no-sidebar``.
+#: Words that may follow them, and words that turn such a name's meaning, as in ``no-sidebar``.
 PLACE_WORDS = frozenset(
     "area bar block bottom box container inner item left list main page primary right secondary section site slot "
     "top unit wrap wrapper".split()
 )
-#: The same for page headers, which may also stand inside an article and then hold its title.
-HEADER_WORDS = frozenset("header site-header".split())
+TURNING_WORDS = frozenset("has no with without".split())
+#: Names that consist of these and of places mark page headers, which may also stand inside an article and then hold its title.
+HEADER_WORDS = frozenset("header".split())
 #: Elements and words that mark a container of article text.
 ARTICLE_TAGS = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -56,6 +57,8 @@ IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"table", "tr"}),
     "tr": ({"tr"}, {"table"}),
 }
+#: A block's text passes points to so many elements around it.
+MOST_STEPS = 64
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -82,12 +85,6 @@ class Element:
     chars: int = 0
     linked: int = 0
 
-    def within(self, other: Element) -> bool:
-        node: Element | None = self
-        while node is not None and node is not other:
-            node = node.parent
-        return node is other
-
     def score(self) -> float:
         return self.points * (1 - self.linked / self.chars) if self.chars else 0.0
 
@@ -108,18 +105,26 @@ def _opened(tag: str, attributes: str, parent: Element) -> Element:
     names = []
     if attributes:
         for mark in _MARKS.findall(attributes):
-            names += [set(re.split(r"[^a-z]+", name)) - {""} for name in "".join(mark).lower().split()]
-    article = parent.article or tag in ARTICLE_TAGS or any(name & ARTICLE_WORDS for name in names)
+            names += [re.findall("[a-z]+", name) for name in "".join(mark).lower().split()]
+    article = parent.article or tag in ARTICLE_TAGS or any(ARTICLE_WORDS.intersection(name) for name in names)
     outside = parent.outside or tag in OUTSIDE_TAGS or bool(attributes and _HIDDEN.search(attributes))
     outside = outside or (tag == "header" and not parent.article)
     element = Element(tag, parent, outside, article, parent.marked)
-    if tag not in ("html", "body") and tag not in ARTICLE_TAGS:
-        marks = OUTSIDE_WORDS if parent.article else OUTSIDE_WORDS | HEADER_WORDS
-        if any(name & marks and name <= marks | PLACE_WORDS for name in names):
-            element.marked = element
+    if tag == "form" or tag not in ("html", "body") and tag not in ARTICLE_TAGS and any(
+        _is_outside(name, not parent.article) for name in names
+    ):
+        element.marked = element
     return element
 
 
+def _is_outside(name: list[str], headers: bool) -> bool:
+    """Whether the words of a class, id or role name a menu or the like."""
+    what = next((word for word in reversed(name) if word not in PLACE_WORDS), None)
+    if what in OUTSIDE_WORDS:
+        return not TURNING_WORDS.intersection(name)
+    return headers and what in HEADER_WORDS and HEADER_WORDS | PLACE_WORDS >= set(name)
+
+
 def _released(blocks: list[TextBlock]) -> set[int]:
     """Marked elements that stay: those with most of the page's points, if they aren't beside an article."""
     held: defaultdict[int, float] = defaultdict(float)
@@ -138,7 +143,11 @@ def _released(blocks: list[TextBlock]) -> set[int]:
                 held[id(mark)] += points
                 marked[id(mark)] = mark
                 mark = mark.parent.marked
-    return {m for m, points in held.items() if 2 * points > total and (marked[m].parent.article or not article)}
+    return {
+        m
+        for m, points in held.items()
+        if 2 * points > total and (not article or marked[m].parent.article and marked[m].tag != "form")
+    }
 
 
 def _stays(element: Element, released: set[int]) -> bool:
@@ -186,13 +195,15 @@ def text_blocks_of(html: str) -> list[TextBlock]:
         if found["end"]:
             close({tag}, frozenset() if block else BLOCK_TAGS)
         else:
+            if stack[-1].tag == "head":  # anything else that is opened ends it
+                stack.pop()
             if block:
                 close({"p"}, BLOCK_TAGS - {"p"})
             if tag in IMPLIED_ENDS:
                 close(*IMPLIED_ENDS[tag])
             if tag == "br":
                 text(" ")
-            if tag not in VOID_TAGS:
+            if tag not in VOID_TAGS and not (tag in OUTSIDE_TAGS and found["attributes"].endswith("/")):
                 stack.append(_opened(tag, found["attributes"], stack[-1]))
                 links += tag == "a"
         if block:
@@ -206,6 +217,19 @@ def text_blocks_of(html: str) -> list[TextBlock]:
     return [b for b in blocks if b.text]
 
 
+def _ancestry(blocks: list[TextBlock]) -> list[Element]:
+    """All elements around the blocks, each after the one around it."""
+    found: dict[int, Element] = {}
+    for block in blocks:
+        own = []
+        element: Element | None = block.element
+        while element is not None and id(element) not in found:
+            own.append(element)
+            element = element.parent
+        found.update((id(e), e) for e in reversed(own))
+    return list(found.values())
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one line for each block; empty if the page has none."""
     blocks = text_blocks_of(html or "")
@@ -213,31 +237,33 @@ def main_text(html: str | None) -> str:
     for block in blocks:
         linked = min(1.0, block.linked / len(block.text))
         points = (1 - linked) * _points(block.text)
-        element = block.element
+        element: Element | None = block.element
+        element.chars += len(block.text)
+        element.linked += min(block.linked, len(block.text))
         share = 0 if element.tag in PARAGRAPH_TAGS else 1
-        while element is not None:
-            element.chars += len(block.text)
-            element.linked += min(block.linked, len(block.text))
+        while element is not None and share <= MOST_STEPS:
             if share:
                 element.points += points / share
                 holders[id(element)] = element
             share += 1
             element = element.parent
+    elements = _ancestry(blocks)
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.chars += element.chars
+            element.parent.linked += element.linked
     if not holders:
         return ""
     best = max(holders.values(), key=Element.score)
     while best.parent is not None and best.parent.article:
         best = best.parent
 
-    def kept(block: TextBlock) -> bool:
-        if block.element.within(best):
-            return True
-        sibling: Element | None = block.element
-        while sibling is not None and sibling.parent is not best.parent:
-            sibling = sibling.parent
-        return sibling is not None and 2 * sibling.linked < sibling.chars
-
-    return "\n".join(b.text for b in blocks if kept(b))
+    kept = {id(best)}
+    for element in elements:
+        sibling = element.parent is best.parent and 2 * element.linked < element.chars
+        if element is not best and (id(element.parent) in kept or sibling):
+            kept.add(id(element))
+    return "\n".join(b.text for b in blocks if id(b.element) in kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

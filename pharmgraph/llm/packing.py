@@ -29,6 +29,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 MAX_LENGTH, MIN_LENGTH = 1024, 128
 STEP_TOKENS = 64 * MAX_LENGTH
@@ -63,6 +64,19 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def _reference_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The tokens of a text by the tokenizer file at ``path``."""
+    try:
+        return load_tokenizer(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # it gives up on a million blanks in a row
+        return np.array(_reference_tokenizer(path).encode(text, add_special_tokens=False).ids)
+
+
 def tier(length: int) -> int:
     """The shortest context length that holds so many tokens."""
     return max(MIN_LENGTH, 1 << (length - 1).bit_length())
@@ -116,7 +130,6 @@ _PIECES = (
 
 
 def _pack(tokenizer_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = load_tokenizer(tokenizer_path)
     sequence = group = TaskContext.get().partitionId() << 33
     docs: dict[int, tuple[object, np.ndarray]] = {}
     pieces: list[Piece] = []
@@ -148,7 +161,7 @@ def _pack(tokenizer_path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         kind = batch.schema.field(0).type
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            ids = np.append(tokenizer.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+            ids = np.append(token_ids(text.as_py() or "", tokenizer_path), END_ID).astype("<u4")
             docs[seen] = doc_id, ids
             rest = len(ids) % MAX_LENGTH
             whole += [[(MAX_LENGTH, seen, s)] for s in range(0, len(ids) - rest, MAX_LENGTH)]

@@ -27,6 +27,12 @@ def test_tokens_are_those_of_the_tokenizer_file(tokenizer):
         assert ours.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_millions_of_blanks_in_a_row(tokenizer):
+    text = f"start{' ' * 2_000_000}end"
+    ours = packing.token_ids(text, packing.default_tokenizer())
+    assert ours.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip(spark, tokenizer):
     rows = odd_documents()
     docs = spark.createDataFrame(rows, SCHEMA).coalesce(2)

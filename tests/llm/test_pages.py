@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -51,6 +52,35 @@ def test_names_do_not_drop_the_article(opening):
     assert main_text(page) == "Some text, more of it, and more, with a lot to read, day by day."
 
 
+ARTICLE = "<p>Some text, more of it, and more, with a lot to read, day by day.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>T</title><meta charset=utf-8><body>{ARTICLE}</body>",
+        f"<head><link rel=x><div>{ARTICLE}</div>",
+        f"<body><form method=post action=/><div class=main-menu><p>Home, news</p></div><div>{ARTICLE}</div></form>",
+        f"<body><form><main>{ARTICLE}</main></form>",
+        f"<body><svg/><div>{ARTICLE}</div><svg viewBox='0 0 1 1' />",
+        f"<body><article>{ARTICLE}<div class='user-comments'><p>I say, no.</p></div></article>",
+        f"<body><article>{ARTICLE}</article><div class='page-footer-links'><p>About us, and more.</p></div>",
+    ],
+)
+def test_unusual_pages_keep_just_their_article(page):
+    assert main_text(page) == ARTICLE[3:-4]
+
+
+def test_deeply_nested_elements_take_time_in_proportion():
+    def seconds(depth):
+        page = "<div>a, b" * depth
+        start = time.process_time()
+        assert main_text(page).count("a, b") == depth
+        return time.process_time() - start
+
+    assert seconds(8000) < 8 * seconds(2000) + 0.5
+
+
 def test_long_comments_do_not_replace_the_article():
     comments = "<div><div class=comments><p>" + "I say, you say, they say. " * 20 + "</p></div></div>"
     assert main_text(f"<body><main><article><p>A short text.</p></article></main>{comments}</body>") == "A short text."
