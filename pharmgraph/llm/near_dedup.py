@@ -115,11 +115,10 @@ def _in_buckets(bits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _texts_of(bits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop documents that are in no cluster before their texts are moved."""
+    """Drop documents that are in no cluster before their texts are moved; the last column has hashed identifiers."""
     bits = bits.value
     for batch in batches:
-        ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
-        yield batch.filter(pa.array(may_contain(bits, ids)))
+        yield batch.filter(pa.array(may_contain(bits, batch.column(2).to_numpy()))).select(["doc_id", "text"])
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -203,8 +202,8 @@ def near_duplicates(
         .withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("blocks")))
         .select(F.col("first_id").alias("doc_id"), "cluster", "block", F.expr("explode(sequence(0, blocks - 1))").alias("other"))
     )
-    bits = spark.sparkContext.broadcast(key_filter(members, "first_id"))
-    clustered = texts.mapInArrow(partial(_texts_of, bits), texts.schema)
+    bits = spark.sparkContext.broadcast(key_filter(members.select(F.xxhash64("first_id").alias("mark")), "mark"))
+    clustered = texts.withColumn("mark", F.xxhash64("doc_id")).mapInArrow(partial(_texts_of, bits), texts.schema)
 
     def linked(group: pa.Table) -> pa.Table:
         return _links(percent, group)

@@ -38,6 +38,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def key_filter(keys: DataFrame, column: str) -> np.ndarray:
     """A bitmap that has a bit for every 64-bit key of a table (null keys have none).
 
+    Keys have to be hashes: numbers that differ in their upper bits only share a bit.
+
     It is ``FILTER_BITS`` long however many keys there are; a crowded filter
     only lets more rows through, so an exact join has to follow.
     """
