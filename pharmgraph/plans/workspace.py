@@ -47,6 +47,12 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return files.exists(marker)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has made itself."""
+    folder, files = _hadoop_path(spark, path)
+    files.delete(folder, True)
+
+
 def files_state(spark: SparkSession, paths: Iterable[str]) -> str:
     """A digest of the names, lengths and modification times of the files at ``paths``.
 

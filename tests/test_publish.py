@@ -32,3 +32,19 @@ def test_bad_rows_are_quarantined_with_what_refers_to_them(spark, sf0001, tmp_pa
     assert published_graph(spark, out).out_dir == before
     rows = spark.read.parquet(f"{before}/quarantine").filter("table_name = 'compound'").collect()
     assert [r.broken_rules for r in rows] == [["key:compound_inchi_key", "key:compound_key"]] * 2
+
+
+def test_a_publication_that_stops_at_its_end_changes_nothing(spark, sf0001, tmp_path, monkeypatch):
+    graph = dict(jobs._built_graph(spark, sf0001))
+    publish_graph(spark, graph, str(tmp_path))
+    before = published_graph(spark, str(tmp_path)).out_dir
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("pharmgraph.plans.publish._newest", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish_graph(spark, graph, str(tmp_path))
+    assert published_graph(spark, str(tmp_path)).out_dir == before
+    assert not [p.name for p in tmp_path.iterdir() if p.name.endswith("-judged")]

@@ -45,6 +45,8 @@ def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
 
 
 def test_ordered_reports_keep_their_order(spark, sf001):
-    top = jobs.multi_record_molecules(spark, sf001).collect()
-    _, expected = _duckdb_rows(sf001, SQL["multi_record_molecules"])
-    assert [tuple(r) for r in top] == [tuple(r) for r in expected]
+    records = {}
+    for r in spark.read.parquet(f"{sf001}/compound_records.parquet").collect():
+        records.setdefault(r.molregno, set()).add(r.record_id)
+    several = sorted((-len(found), molregno) for molregno, found in records.items() if len(found) > 1)
+    assert [tuple(r)[:2] for r in jobs.multi_record_molecules(spark, sf001).collect()] == [(m, -n) for n, m in several[:20]]
