@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pharmgraph.operators import audit as V
 from pharmgraph.operators import compounds as C
 from pharmgraph.operators import drugs as X
+from pharmgraph.operators import enrichment
 from pharmgraph.operators import hierarchies as H
 from pharmgraph.operators import interactions as E
 from pharmgraph.operators import interplay as Q
@@ -451,6 +452,12 @@ def natural_product_target_predictions(spark: SparkSession, data_dir: str) -> Da
     return M.target_predictions(similar_compounds(spark, data_dir), g.compound_target_pd, g.compound_natural_product)
 
 
+def organism_typical_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets on which an organism's natural products act more often than chance explains."""
+    graph = _built_graph(spark, data_dir)
+    return enrichment.typical_targets(graph["organism_compound"], graph["compound_target_pd"])
+
+
 def graph_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph as a node list and a typed edge list, both written; returns the edges."""
     graph = _built_graph(spark, data_dir)
