@@ -47,18 +47,19 @@ def drug_identifiers(drugs: DataFrame, *columns: str) -> DataFrame:
     return drugs.select(*columns, *_identifiers(F.col("drug")))
 
 
-def drug_enzymes(drugs: DataFrame) -> DataFrame:
+def drug_enzymes(drugs: DataFrame, *columns: str) -> DataFrame:
     """One row per enzyme that has a polypeptide, using its first polypeptide.
 
-    Columns: drugbank_id, drug_name, chembl_id, enzyme_name, organism,
+    Columns: the given columns of the row, drugbank_id, drug_name, chembl_id, enzyme_name, organism,
     tax_id, uniprot_id, gene_name, actions (texts in order, empty → null;
     empty list when the enzyme lists no action).
     """
     d = F.col("drug")
-    per_enzyme = drugs.select(*_identifiers(d), F.explode(d["enzymes"]["enzyme"]).alias("e"))
+    per_enzyme = drugs.select(*columns, *_identifiers(d), F.explode(d["enzymes"]["enzyme"]).alias("e"))
     e = F.col("e")
     pp, organism = F.get(e["polypeptide"], 0), F.get(e["organism"], 0)
     return per_enzyme.filter(pp.isNotNull()).select(
+        *columns,
         "drugbank_id",
         "drug_name",
         "chembl_id",
@@ -73,16 +74,17 @@ def drug_enzymes(drugs: DataFrame) -> DataFrame:
     )
 
 
-def drug_enzyme_actions(drugs: DataFrame) -> DataFrame:
+def drug_enzyme_actions(drugs: DataFrame, *columns: str) -> DataFrame:
     """The enzyme-action extract: one row per action, 'unknown' when none is listed.
 
-    Columns in export order: drugbank_id, drug_name, chembl_id, enzyme_name,
+    Columns: the given columns of the row, then in export order drugbank_id, drug_name, chembl_id, enzyme_name,
     uniprot_id, gene_name, action, organism, tax_id, source ('drugbank').
     Repeated drug rows repeat their actions.
     """
-    enz = drug_enzymes(drugs)
+    enz = drug_enzymes(drugs, *columns)
     actions = F.when(F.size("actions") > 0, F.col("actions")).otherwise(F.array(F.lit("unknown")))
     return enz.select(
+        *columns,
         "drugbank_id",
         "drug_name",
         "chembl_id",
