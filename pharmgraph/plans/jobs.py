@@ -23,6 +23,7 @@ from pharmgraph.operators import interplay as Q
 from pharmgraph.operators import name_matching
 from pharmgraph.operators import natural_products as N
 from pharmgraph.operators import profiling as P
+from pharmgraph.operators import proximity
 from pharmgraph.operators import similarity as M
 from pharmgraph.operators import structure_search
 from pharmgraph.operators import structures as S
@@ -35,6 +36,7 @@ from pharmgraph.sources import csv_io
 from pharmgraph.sources import tables as I
 from pharmgraph.sources.changes import load_changes
 from pharmgraph.sources.drug_xml import malformed_drugs, parse_drugs
+from pharmgraph.streaming.drug_versions import current_enzyme_actions, record_versions, run_version_stream
 
 
 def _g(spark: SparkSession, data_dir: str) -> GraphFrames:
@@ -276,6 +278,15 @@ def enzyme_action_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.load_enzyme_action_staging(spark, path)
 
 
+def enzyme_action_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enzyme-action rows of the newest version of every drug record, from streams of first and later versions."""
+    run = work_path(spark, data_dir, "streams", uuid.uuid4().hex[:12])
+    # As a pattern, the path may name a single file as well as a folder.
+    versions = record_versions(spark, f"{data_dir}/drug_xml.parque[t]", f"{data_dir}/drug_xml_changes.parque[t]")
+    run_version_stream(versions, f"{run}/newest", f"{run}/checkpoint").awaitTermination()
+    return current_enzyme_actions(spark, f"{run}/newest")
+
+
 def action_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enzyme-action rows per action value."""
     return P.action_histogram(X.drug_enzyme_actions(_drugs(spark, data_dir)))
@@ -458,6 +469,24 @@ def organism_typical_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.typical_targets(graph["organism_compound"], graph["compound_target_pd"])
 
 
+def drug_organism_chains(
+    spark: SparkSession, data_dir: str, compound_key: str | None = None, max_length: int = proximity.MAX_LENGTH
+) -> DataFrame:
+    """All shortest chains from organisms to a drug, by default the one with the most enzymes."""
+    graph = _built_graph(spark, data_dir)
+    drug = compound_key or proximity.most_metabolised_drug(graph["compound_metabolism"])
+    return proximity.organism_chains(proximity.links(Q.edge_list(graph)), drug, max_length)
+
+
+def drug_neighbourhood(
+    spark: SparkSession, data_dir: str, compound_key: str | None = None, restart: float = proximity.RESTART
+) -> DataFrame:
+    """Compounds, targets and organisms scored by their nearness to a drug, by default the one with the most enzymes."""
+    graph = _built_graph(spark, data_dir)
+    drug = compound_key or proximity.most_metabolised_drug(graph["compound_metabolism"])
+    return proximity.nearness(proximity.links(Q.edge_list(graph)), drug, restart)
+
+
 def graph_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graph as a node list and a typed edge list, both written; returns the edges."""
     graph = _built_graph(spark, data_dir)
