@@ -17,6 +17,7 @@ from pharmgraph.operators import audit as V
 from pharmgraph.operators import compounds as C
 from pharmgraph.operators import drugs as X
 from pharmgraph.operators import enrichment
+from pharmgraph.operators import frameworks
 from pharmgraph.operators import hierarchies as H
 from pharmgraph.operators import interactions as E
 from pharmgraph.operators import interplay as Q
@@ -120,6 +121,11 @@ def structure_pattern_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure_search.pattern_matches(patterns, I.load_table(spark, data_dir, "molecules"))
 
 
+def ring_frameworks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rings of every molecule with the chains between them, and how many molecules share them."""
+    return frameworks.ring_frameworks(I.load_table(spark, data_dir, "molecules"))
+
+
 # --- compounds ----------------------------------------------------------------
 
 def compound_registry(spark: SparkSession, data_dir: str) -> DataFrame:
