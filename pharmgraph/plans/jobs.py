@@ -23,6 +23,7 @@ from pharmgraph.operators import interactions as E
 from pharmgraph.operators import interplay as Q
 from pharmgraph.operators import name_matching
 from pharmgraph.operators import natural_products as N
+from pharmgraph.operators import potencies
 from pharmgraph.operators import profiling as P
 from pharmgraph.operators import proximity
 from pharmgraph.operators import similarity as M
@@ -326,6 +327,16 @@ def np_activity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return _g(spark, data_dir).np_activity_edges
 
 
+def natural_product_potencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each natural product's typical potency on each target; measurements that can't be used are stored apart."""
+    g = _g(spark, data_dir)
+    measured = potencies.measurements(g.inputs["np_activities"], g.compound_mapping, g.target, g.compound_properties)
+    measured = _write_and_read(spark, data_dir, measured, "staging", "np_measurements")
+    unusable = measured.filter("reason is not null")
+    _write_and_read(spark, data_dir, unusable.drop("value_nm"), "quarantine", "np_measurements")
+    return potencies.typical_potencies(measured)
+
+
 def compound_target_pd(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pharmacodynamic edges."""
     return _g(spark, data_dir).compound_target_pd
