@@ -43,7 +43,7 @@ def most_metabolised_drug(metabolism: DataFrame) -> str | None:
     return first and first["substrate_compound_key"]
 
 
-def organism_chains(linked: DataFrame, compound_key: str, max_length: int = MAX_LENGTH) -> DataFrame:
+def organism_chains(linked: DataFrame, compound_key: str | None, max_length: int = MAX_LENGTH) -> DataFrame:
     """All shortest chains of links from organisms to a drug, through compounds and targets.
 
     ``linked`` has (node, neighbour), as from ``links``.  Columns: org_id, length (number
@@ -86,12 +86,13 @@ def organism_chains(linked: DataFrame, compound_key: str, max_length: int = MAX_
     return chains
 
 
-def nearness(linked: DataFrame, compound_key: str, restart: float = RESTART, relative_error: float = RELATIVE_ERROR) -> DataFrame:
+def nearness(linked: DataFrame, compound_key: str | None, restart: float = RESTART, relative_error: float = RELATIVE_ERROR) -> DataFrame:
     """The share of steps that an endless random walk from a drug spends at each node.
 
     At each step the walk returns to the drug with probability ``restart`` or else moves
     along one of the node's links, all equally likely.  Columns: node_type, node_id,
-    score, for all nodes that the drug reaches; a drug without links scores 1.
+    score, for all nodes that the drug reaches; a drug without links scores 1, and without a
+    drug there are no rows.
 
     A score is the sum of the chances to be at the node after 0, 1, 2, ... moves since the last
     return.  Every round adds one more move.  If no node's last chance was above ``c`` for
@@ -109,8 +110,8 @@ def nearness(linked: DataFrame, compound_key: str, restart: float = RESTART, rel
     waiting = scores.select("node", "n", F.lit(0.0).alias("score"), F.lit(0.0).alias("last"))  # the drug, before any move back
     n_reached, done = scores.count(), False
     if not n_reached:
-        alone = linked.sparkSession.range(1)
-        return alone.select(F.lit("compound").alias("node_type"), F.lit(compound_key).alias("node_id"), F.lit(1.0).alias("score"))
+        alone = [] if compound_key is None else [("compound", compound_key, 1.0)]
+        return linked.sparkSession.createDataFrame(alone, "node_type string, node_id string, score double")
     while not done:
         moved = linked.join(scores.drop("n"), "node").select("neighbour", "n_neighbour", "score", "last").union(waiting)
         moved = moved.toDF("node", "n", "score", "last").groupBy("node", "n").agg(F.sum("score").alias("score"), F.sum("last").alias("last"))

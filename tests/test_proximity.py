@@ -82,7 +82,7 @@ def test_nearness_matches_a_dense_solution(spark, seed, restart):
 def test_drug_without_links(spark):
     none = links(spark.createDataFrame([], EDGE))
     assert [tuple(r) for r in nearness(none, "c0").collect()] == [("compound", "c0", 1.0)]
-    assert organism_chains(none, "c0").count() == 0
+    assert nearness(none, None).count() == organism_chains(none, None).count() == organism_chains(none, "c0").count() == 0
 
 
 def test_default_drug_has_the_most_enzymes(spark):
