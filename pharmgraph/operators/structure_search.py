@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pharmgraph.functions.columns import let
 from pharmgraph.operators.structures import molfile_graph, parse_structures
 
+#: Up to this many patterns are sent to all tasks instead of bringing the molecules to them.
+SMALL_CATALOGUE = 1000
+
 Bond = tuple[int, int, int]  # atom, atom, order
 #: An atom to place: its number, its element and charge, and its bonds to atoms placed before.
 Step = tuple[int, str, int, list[tuple[int, int]]]
@@ -60,12 +63,17 @@ def placing_order(elements: list[str], charges: list[int], bonds: list[Bond], ra
     return steps
 
 
-def fits(steps: list[Step], elements: list[str], charges: list[int], bonds: list[Bond]) -> bool:
-    """Whether all steps can be placed on different atoms of a molecule."""
-    orders: list[dict[int, set[int]]] = [{} for _ in elements]
+def bond_orders(n_atoms: int, bonds: list[Bond]) -> list[dict[int, set[int]]]:
+    """For each atom its neighbours with the orders of the bonds between them."""
+    orders: list[dict[int, set[int]]] = [{} for _ in range(n_atoms)]
     for a, b, order in bonds:
         orders[a].setdefault(b, set()).add(order)
         orders[b].setdefault(a, set()).add(order)
+    return orders
+
+
+def fits(steps: list[Step], elements: list[str], charges: list[int], orders: list[dict[int, set[int]]]) -> bool:
+    """Whether all steps can be placed on different atoms of a molecule."""
     placed: dict[int, int] = {}
     used: set[int] = set()
 
@@ -93,27 +101,42 @@ def fits(steps: list[Step], elements: list[str], charges: list[int], bonds: list
     return False
 
 
-def _unpacked(atoms: list[dict], bonds: list[dict]) -> tuple[list[str], list[int], list[Bond]]:
-    return (
-        [a["element"] for a in atoms],
-        [a["charge"] for a in atoms],
-        [(b["a"] - 1, b["b"] - 1, b["order"]) for b in bonds],
-    )
+def _packed(atoms: str | Column, bonds: str | Column) -> list[Column]:
+    """A structure as three plain arrays: elements, charges, and the two atoms and the order of each bond in turn."""
+    return [
+        F.transform(atoms, lambda a: a["element"]).alias("elements"),
+        F.transform(atoms, lambda a: a["charge"]).alias("charges"),
+        F.flatten(F.transform(bonds, lambda b: F.array(b["a"] - 1, b["b"] - 1, b["order"]))).alias("ends"),
+    ]
+
+
+def _bonds(ends: list[int]) -> list[Bond]:
+    return list(zip(ends[::3], ends[1::3], ends[2::3]))
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs of a pattern and a molecule that fit; each row has a molecule and its candidates."""
+    """The rows whose pattern fits their molecule.
+
+    Rows of one molecule mostly follow each other, so it is unpacked once.  The placing
+    orders of some patterns are kept.
+    """
     steps: dict[int, list[Step]] = {}
+    last, molecule = None, None
     for batch in batches:
+        rows, molregnos, elements, charges, ends, pattern_ids, patterns = batch.columns
         found = []
-        for molregno, atoms, bonds, patterns in zip(*(c.to_pylist() for c in batch.columns)):
-            molecule = _unpacked(atoms, bonds)
-            for p in patterns:
-                if p["pattern_id"] not in steps:
-                    rarity = {r["kind"]: r["n"] for r in p["rarity"]}
-                    steps[p["pattern_id"]] = placing_order(*_unpacked(p["atoms"], p["bonds"]), rarity)
-                if fits(steps[p["pattern_id"]], *molecule):
-                    found.append((p["pattern_id"], molregno))
+        for i, (row, molregno, pattern_id) in enumerate(zip(*(c.to_pylist() for c in (rows, molregnos, pattern_ids)))):
+            if row != last:
+                own = elements[i].as_py()
+                last, molecule = row, (own, charges[i].as_py(), bond_orders(len(own), _bonds(ends[i].as_py())))
+            if pattern_id not in steps:
+                if len(steps) == SMALL_CATALOGUE:
+                    steps.clear()
+                p = patterns[i].as_py()
+                rarity = {r["kind"]: r["n"] for r in p["rarity"]}
+                steps[pattern_id] = placing_order(p["elements"], p["charges"], _bonds(p["ends"]), rarity)
+            if fits(steps[pattern_id], *molecule):
+                found.append((pattern_id, molregno))
         columns = list(zip(*found)) or [(), ()]
         yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["pattern_id", "molregno"])
 
@@ -125,15 +148,19 @@ def pattern_matches(patterns: DataFrame, molecules: DataFrame) -> DataFrame:
     charged atom of the pattern needs the same charge, an uncharged one meets any.  The
     molecule may have more atoms and bonds.  Parts of a pattern without a bond between
     them need different atoms.  Unreadable molfiles and patterns without atoms match nothing.
+
+    A row never holds more than one molecule and one pattern, however many patterns a
+    molecule may contain.  A small catalogue is sent to the molecules, which then stay
+    where they are.
     """
     structures = parse_structures(molecules).filter("readable").select(
-        "molregno", "atoms", "bonds", let(F.col("atoms"), lambda a: kinds(a, F.col("bonds"))).alias("kinds")
+        "molregno", *_packed("atoms", "bonds"), let(F.col("atoms"), lambda a: kinds(a, F.col("bonds"))).alias("kinds")
     )
     structures = structures.checkpoint()
     counts = structures.select(F.explode("kinds").alias("kind")).groupBy("kind").agg(F.count("*").alias("n"))
 
     parsed = patterns.select("pattern_id", F.inline(F.array(molfile_graph(F.col("molfile"))))).filter("readable")
-    parsed = parsed.select("pattern_id", "atoms", "bonds", kinds(F.col("atoms"), F.col("bonds")).alias("needed"))
+    parsed = parsed.select("pattern_id", *_packed("atoms", "bonds"), kinds(F.col("atoms"), F.col("bonds")).alias("needed")).checkpoint()
     rarity = (
         parsed.select("pattern_id", F.explode("needed").alias("kind"))
         .join(counts, "kind")
@@ -142,14 +169,18 @@ def pattern_matches(patterns: DataFrame, molecules: DataFrame) -> DataFrame:
     )
     wanted = parsed.join(rarity, "pattern_id").filter(F.size("rarity") == F.size("needed"))  # else no molecule has a kind
     wanted = wanted.select(
-        F.get("rarity", F.lit(0))["kind"].alias("kind"), "needed", F.struct("pattern_id", "atoms", "bonds", "rarity").alias("pattern")
-    )
+        F.get("rarity", F.lit(0))["kind"].alias("kind"),
+        "needed",
+        "pattern_id",
+        F.struct("elements", "charges", "ends", "rarity").alias("pattern"),
+    ).checkpoint()
+    if wanted.count() <= SMALL_CATALOGUE:
+        wanted = F.broadcast(wanted)
     candidates = (
-        structures.select("molregno", "kinds", F.explode("kinds").alias("kind"))
+        structures.withColumn("row", F.monotonically_increasing_id())
+        .withColumn("kind", F.explode("kinds"))
         .join(wanted, "kind")
         .filter(F.size(F.array_except("needed", "kinds")) == 0)
-        .groupBy("molregno")
-        .agg(F.collect_list("pattern").alias("patterns"))
+        .select("row", "molregno", "elements", "charges", "ends", "pattern_id", "pattern")
     )
-    rows = structures.select("molregno", "atoms", "bonds").join(candidates, "molregno")
-    return rows.mapInArrow(_search, "pattern_id long, molregno long")
+    return candidates.mapInArrow(_search, "pattern_id long, molregno long")

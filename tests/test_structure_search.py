@@ -5,8 +5,12 @@ from __future__ import annotations
 import random
 from itertools import permutations
 
+import pytest
+
+from pharmgraph.operators import structure_search
 from pharmgraph.operators.structure_search import pattern_matches
 from tests.molfiles import molfile, renumber
+from tests.test_plans import _formatted_plan
 
 MOLECULE = "molregno long, molecule_structures struct<standard_inchi: string, standard_inchi_key: string, molfile: string>"
 
@@ -56,3 +60,14 @@ def test_matches_every_assignment(spark):
 def test_no_molecules(spark):
     catalogue = spark.createDataFrame([(1, molfile(["C"], []))], "pattern_id long, molfile string")
     assert pattern_matches(catalogue, spark.createDataFrame([], MOLECULE)).count() == 0
+
+
+@pytest.mark.parametrize("small_catalogue", [1000, 0])
+def test_rows_hold_one_pattern_each(spark, monkeypatch, small_catalogue):
+    monkeypatch.setattr(structure_search, "SMALL_CATALOGUE", small_catalogue)
+    catalogue = spark.createDataFrame([(i, molfile(["C"] * (i % 9 + 1), [])) for i in range(50)], "pattern_id long, molfile string")
+    molecules = spark.createDataFrame([(i, (None, None, molfile(["C"] * i, []))) for i in range(1, 7)], MOLECULE)
+    found = pattern_matches(catalogue, molecules)
+    assert sorted(tuple(r) for r in found.collect()) == [(p, m) for p in range(50) for m in range(1, 7) if p % 9 + 1 <= m]
+    plan = _formatted_plan(found)
+    assert "collect_list(pattern" not in plan and "hashpartitioning(molregno" not in plan
