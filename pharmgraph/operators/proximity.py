@@ -6,6 +6,7 @@ Nodes are written as type and id, such as ``target:12``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +87,18 @@ def organism_chains(linked: DataFrame, compound_key: str | None, max_length: int
     return chains
 
 
+def dealt_out(linked: DataFrame) -> DataFrame:
+    """Links (id, to) kept by id, so that joins on it leave them where they are."""
+    n_parts = int(linked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return linked.repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def moved_on(linked: DataFrame, scores: DataFrame) -> DataFrame:
+    """(id, moved): the sum of ``last`` over all neighbours of each node."""
+    moving = scores.filter("last > 0").select("id", "last").hint("shuffle_hash")
+    return linked.join(moving, "id").groupBy(F.col("to").alias("id")).agg(F.sum("last").alias("moved"))
+
+
 def nearness(linked: DataFrame, compound_key: str | None, restart: float = RESTART, relative_error: float = RELATIVE_ERROR) -> DataFrame:
     """The share of steps that an endless random walk from a drug spends at each node.
 
@@ -99,35 +112,39 @@ def nearness(linked: DataFrame, compound_key: str | None, restart: float = RESTA
     each of its links, all later ones together are at most ``c * (1 - restart) / restart``
     for each link, as links go both ways.  The rounds end when that is within
     ``relative_error`` of every score and no new node was reached.
+
+    Links are dealt out by node once and stay there.  A round moves only the last chances,
+    summed for each neighbour before they leave, under short numbers instead of names.
     """
+    spark = linked.sparkSession
     drug = f"compound:{compound_key}"
-    counts = linked.groupBy(F.col("node").alias("neighbour")).agg(F.count("*").alias("n_neighbour"))
-    linked = linked.join(counts, "neighbour").checkpoint()
-    # Values are kept for each link of a node, so a move only sums them.
-    own = F.lit(restart) / F.col("n")
-    start = counts.filter(F.col("neighbour") == drug).toDF("node", "n").select("node", "n", own.alias("score"), own.alias("last"))
-    scores = start.checkpoint()
-    waiting = scores.select("node", "n", F.lit(0.0).alias("score"), F.lit(0.0).alias("last"))  # the drug, before any move back
-    n_reached, done = scores.count(), False
-    if not n_reached:
+    nodes = linked.groupBy("node").agg(F.count("*").alias("n")).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    if nodes.filter(F.col("node") == drug).isEmpty():
         alone = [] if compound_key is None else [("compound", compound_key, 1.0)]
-        return linked.sparkSession.createDataFrame(alone, "node_type string, node_id string, score double")
+        return spark.createDataFrame(alone, "node_type string, node_id string, score double")
+    ids = nodes.select("node", "id")
+    linked = linked.join(ids, "node").select("id", "neighbour").join(ids.toDF("neighbour", "to"), "neighbour")
+    linked = dealt_out(linked.select("id", "to"))
+    # Values are kept for each link of a node, so a move only sums them.
+    first = F.when(F.col("node") == drug, restart / F.col("n")).otherwise(0.0)
+    scores = nodes.select("id", "n", first.alias("score"), first.alias("last")).checkpoint()
+    n_reached, done = 1, False
     while not done:
-        moved = linked.join(scores.drop("n"), "node").select("neighbour", "n_neighbour", "score", "last").union(waiting)
-        moved = moved.toDF("node", "n", "score", "last").groupBy("node", "n").agg(F.sum("score").alias("score"), F.sum("last").alias("last"))
-        returned = F.when(F.col("node") == drug, restart).otherwise(0.0)
-        scores = moved.select(
-            "node",
-            "n",
-            (((1 - restart) * F.col("score") + returned) / F.col("n")).alias("score"),
-            ((1 - restart) * F.col("last") / F.col("n")).alias("last"),
-        ).checkpoint()
-        state = scores.agg(F.count("*").alias("n"), F.max("last").alias("last"), F.min("score").alias("score")).first()
+        moved = moved_on(linked, scores)
+        last = F.coalesce((1 - restart) * F.col("moved") / F.col("n"), F.lit(0.0))
+        scores = scores.join(moved.hint("shuffle_hash"), "id", "left").select("id", "n", (F.col("score") + last).alias("score"), last.alias("last"))
+        scores = scores.checkpoint()
+        state = scores.filter("score > 0").agg(F.count("*").alias("n"), F.max("last").alias("last"), F.min("score").alias("score")).first()
         later = state["last"] * (1 - restart) / restart
         done = state["n"] == n_reached and later <= relative_error * state["score"]
         n_reached = state["n"]
-    return scores.select(
-        F.substring_index("node", ":", 1).alias("node_type"),
-        F.expr("substring(node, instr(node, ':') + 1)").alias("node_id"),
-        (F.col("score") * F.col("n")).alias("score"),
+    linked.unpersist()
+    return (
+        scores.filter("score > 0")
+        .join(ids, "id")
+        .select(
+            F.substring_index("node", ":", 1).alias("node_type"),
+            F.expr("substring(node, instr(node, ':') + 1)").alias("node_id"),
+            (F.col("score") * F.col("n")).alias("score"),
+        )
     )

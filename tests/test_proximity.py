@@ -7,7 +7,8 @@ import random
 import numpy as np
 import pytest
 
-from pharmgraph.operators.proximity import links, most_metabolised_drug, nearness, organism_chains
+from pharmgraph.operators.proximity import dealt_out, links, most_metabolised_drug, moved_on, nearness, organism_chains
+from tests.test_plans import _formatted_plan
 
 EDGE = "subject_type string, subject_id string, relation string, object_type string, object_id string"
 
@@ -79,6 +80,16 @@ def test_nearness_matches_a_dense_solution(spark, seed, restart):
     assert "organism:far:away" not in got
 
 
+def test_moves_leave_links_in_place(spark):
+    linked = dealt_out(spark.createDataFrame([(1, 2), (2, 1), (2, 3), (3, 2)], "id long, to long"))
+    moved = moved_on(linked, spark.createDataFrame([(1, 0.5), (2, 0.0), (3, 0.25)], "id long, last double"))
+    assert [tuple(r) for r in moved.collect()] == [(2, 0.75)]
+    initial = _formatted_plan(moved_on(linked, spark.createDataFrame([(1, 0.5)], "id long, last double"))).split("\n\n")[0]
+    joined = initial[initial.index("ShuffledHashJoin") :]
+    assert "Exchange" not in joined[: joined.index("InMemoryTableScan")]  # links aren't moved to be joined
+    linked.unpersist()
+
+
 def test_drug_without_links(spark):
     none = links(spark.createDataFrame([], EDGE))
     assert [tuple(r) for r in nearness(none, "c0").collect()] == [("compound", "c0", 1.0)]
